@@ -27,7 +27,7 @@ def parse_day(c: Column) -> Column:
     """Calendar day of an ISO text: the part before the first ``T`` read
     strictly as ``yyyy-MM-dd``; null when it does not read."""
     head = F.substring_index(c, "T", 1)
-    return F.when(head.rlike(_DAY_SHAPE), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(_DAY_SHAPE), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_start(c: Column) -> Column:
