@@ -6,6 +6,9 @@ per table (``map_picks``, ``rankings``, ``team_aliases``, ...).
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,32 @@ KEY = ["match_id", "map_number"]
 
 
 def contest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ML-ready contest table of the veto log in ``data_dir``."""
+    """The ML-ready contest table of the veto log in ``data_dir``.
+
+    Many jobs read it, so it is registered once per session and folder as a
+    cached temporary view (memory and disk); later jobs reuse the cached
+    partitions instead of recomputing the history features.
+    """
+    return shared_view(spark, "contests", data_dir, lambda: _build_contests(spark, data_dir))
+
+
+def _build_contests(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = table_in_order(spark, data_dir, "map_picks")
     aliases = bounded_broadcast(table(spark, data_dir, "team_aliases"))
     rankings = bounded_broadcast(table(spark, data_dir, "rankings"))
     return ml_dataset(picks, aliases, rankings)
 
 
+def shared_view(spark: SparkSession, kind: str, data_dir: str, build) -> DataFrame:
+    """A cached temporary view named after ``kind`` and the data folder,
+    built by ``build()`` on first use."""
+    name = f"mapduel_{kind}_{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(name):
+        build().createOrReplaceTempView(name)
+        spark.catalog.cacheTable(name, StorageLevel.MEMORY_AND_DISK)
+    return spark.table(name)
+
+
 def build_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played maps of the veto log with names, ranks, pick flags, pre-map win
     rates, form, label, and time splits by row and by match."""
