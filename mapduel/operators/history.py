@@ -60,12 +60,13 @@ def prior_totals(
     keys = list(keys)
     w_upto = Window.partitionBy(*keys, bucket).orderBy(*order)  # RANGE frame: includes tied rows
     w_tied = Window.partitionBy(*keys, bucket, *order)
-    for name, v in values.items():
-        rows = rows.withColumn(f"__{name}_v", F.coalesce(v, F.lit(0)))
-        rows = rows.withColumn(
-            f"__{name}_in",
-            F.sum(f"__{name}_v").over(w_upto) - F.sum(f"__{name}_v").over(w_tied),
-        )
+    rows = rows.withColumns({f"__{name}_v": F.coalesce(v, F.lit(0)) for name, v in values.items()})
+    rows = rows.withColumns(
+        {
+            f"__{name}_in": F.sum(f"__{name}_v").over(w_upto) - F.sum(f"__{name}_v").over(w_tied)
+            for name in values
+        }
+    )
     totals = rows.groupBy(*keys, bucket).agg(*[F.sum(f"__{n}_v").alias(f"__{n}_t") for n in values])
     w_days = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     earlier = totals.select(
@@ -74,11 +75,8 @@ def prior_totals(
         *[F.coalesce(F.sum(f"__{n}_t").over(w_days), F.lit(0)).alias(f"__{n}_prev") for n in values],
     )
     rows = rows.join(earlier, [*keys, bucket], "left")
-    for name in values:
-        rows = rows.withColumn(f"{name}_before", F.col(f"__{name}_in") + F.col(f"__{name}_prev")).drop(
-            f"__{name}_v", f"__{name}_in", f"__{name}_prev"
-        )
-    return rows
+    rows = rows.withColumns({f"{name}_before": F.col(f"__{name}_in") + F.col(f"__{name}_prev") for name in values})
+    return rows.drop(*[f"__{name}_{s}" for name in values for s in ("v", "in", "prev")])
 
 
 def decided_history(rows: DataFrame, keys: Sequence[str], won: str = "won") -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapduel.operators import history, ratings, splits
 from mapduel.operators.contests import ml_dataset, side_label
+from mapduel.session import materialize
 from mapduel.sources.tables import bounded_broadcast, table, table_in_order
 
 KEY = ["match_id", "map_number"]
@@ -22,9 +22,8 @@ KEY = ["match_id", "map_number"]
 def contest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ML-ready contest table of the veto log in ``data_dir``.
 
-    Many jobs read it, so it is registered once per session and folder as a
-    cached temporary view (memory and disk); later jobs reuse the cached
-    partitions instead of recomputing the history features.
+    Many jobs read it, so it is written once per session and folder and
+    shared (see :func:`shared_view`).
     """
     return shared_view(spark, "contests", data_dir, lambda: _build_contests(spark, data_dir))
 
@@ -37,12 +36,16 @@ def _build_contests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_view(spark: SparkSession, kind: str, data_dir: str, build) -> DataFrame:
-    """A cached temporary view named after ``kind`` and the data folder,
-    built by ``build()`` on first use."""
+    """A table named after ``kind`` and the data folder, built by ``build()``
+    on first use and written as Parquet below the checkpoint folder.
+
+    Later jobs of the session read the written files: the long lineage of
+    windows and joins is cut, a lost executor recomputes nothing upstream,
+    and downstream plans start from a plain scan.
+    """
     name = f"mapduel_{kind}_{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
     if not spark.catalog.tableExists(name):
-        build().createOrReplaceTempView(name)
-        spark.catalog.cacheTable(name, StorageLevel.MEMORY_AND_DISK)
+        materialize(build(), name).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(app_name: str = "mapduel", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "mapduel", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off.
 
     On a cluster the session is created by the launcher; this helper is for
@@ -17,6 +20,7 @@ def local_session(app_name: str = "mapduel", cores: str = "*", shuffle_partition
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -40,7 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        # A single-machine session may use a fresh local folder.
+        root = tempfile.mkdtemp(prefix="mapduel-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
