@@ -18,8 +18,9 @@ def finite_or_null(c: Column) -> Column:
 
 
 def clip_probability(c: Column, eps: float = EPS) -> Column:
-    """Clip to ``[eps, 1 - eps]``; null stays null."""
-    return F.least(F.greatest(c, F.lit(eps)), F.lit(1.0 - eps))
+    """Clip to ``[eps, 1 - eps]``; null stays null (``greatest`` and
+    ``least`` alone would skip the null and return a bound)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(eps)), F.lit(1.0 - eps)))
 
 
 def log_loss_term(y: Column, p_clipped: Column) -> Column:

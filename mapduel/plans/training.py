@@ -11,6 +11,7 @@ import itertools
 import json
 import random
 
+from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +116,8 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, layers in (("one_hidden", [d, 16, 2]), ("two_hidden", [d, 16, 8, 2])):
         est = ops.MultilayerPerceptronClassifier(maxIter=100, layers=layers, seed=SEED)
         model = ops.fit_pipeline(train, pre, est)
-        hist = model.stages[-1].summary.objectiveHistory
+        summary = model.stages[-1].summary
+        hist = (summary() if callable(summary) else summary).objectiveHistory
         auc = (
             _split_metrics(ops.positive_probability(model, ft.where(F.col("split_row") == "test")))
             .select("roc_auc")
@@ -135,8 +137,8 @@ def _with_folds(train: DataFrame, kind: str = "stratified") -> DataFrame:
 
 
 def _cv_fit(train: DataFrame, pre, estimator, grid, folds: str = "stratified"):
-    rows = _with_folds(train, folds).withColumn("label", F.col(ops.LABEL).cast("double"))
-    from pyspark.ml import Pipeline
+    rows = _with_folds(train, folds).where(F.col(ops.LABEL).isNotNull())
+    rows = rows.withColumn("label", F.col(ops.LABEL).cast("double"))
 
     est = estimator.copy().setLabelCol("label").setFeaturesCol("features")
     pipe = Pipeline(stages=[*pre.stages(), est])
@@ -229,7 +231,7 @@ def cross_fitted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     calibrated on the third; test probabilities are their average."""
     ft, train = _splits(spark, data_dir)
     pre = ops.Preprocessor.fit(train)
-    folded = _with_folds(train)
+    folded = _with_folds(train.where(F.col(ops.LABEL).isNotNull()))
     test = ft.where(F.col("split_row") == "test")
     probs = None
     for k in range(3):
