@@ -88,8 +88,10 @@ def played_contests(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, d
         "team_A",
         "team_B",
         F.when(y == 1, F.col("team_A")).when(y == 0, F.col("team_B")).alias("winner"),
-        ((F.col("pick_ban_action") == "pick") & (F.col("team_action") == "team1")).cast("int").alias("picked_by_is_A"),
-        (F.col("pick_ban_action") == "decider").cast("int").alias("is_decider"),
+        F.coalesce((F.col("pick_ban_action") == "pick") & (F.col("team_action") == "team1"), F.lit(False))
+        .cast("int")
+        .alias("picked_by_is_A"),
+        F.coalesce(F.col("pick_ban_action") == "decider", F.lit(False)).cast("int").alias("is_decider"),
         y.alias("winner_is_A"),
     )
     ranks = rankings.groupBy(F.lower(strip_ws(F.col("name"))).alias("__rname")).agg(F.min("rank").alias("__rank"))

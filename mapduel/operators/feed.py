@@ -51,20 +51,34 @@ CONTEST_SCHEMA = (
 )
 
 
+def _completeness(feed: DataFrame) -> list[Column]:
+    """Tie-breakers between deliveries with equal fetch keys: the fuller
+    document first (fewer null fields, more veto entries, then more games),
+    then a hash of the content, so the choice never depends on row order."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in feed.columns), F.lit(0))
+    return [
+        nulls.alias("nulls"),
+        (-F.coalesce(F.size("match_maps"), F.lit(-1))).alias("veto"),
+        (-F.coalesce(F.size("games"), F.lit(-1))).alias("games"),
+        F.xxhash64(*[F.col(c) for c in feed.columns]).alias("content"),
+    ]
+
+
 def first_delivery(feed: DataFrame) -> DataFrame:
     """One document per id: the earliest ``fetched_at``, ties by the smallest
-    ``fetched_for``.  A hash aggregate with partial aggregation, so repeated
-    deliveries are reduced before the shuffle."""
+    ``fetched_for``, then by completeness.  A hash aggregate with partial
+    aggregation, so repeated deliveries are reduced before the shuffle."""
     cols = feed.columns
-    best = F.min_by(F.struct(*cols), F.struct("fetched_at", "fetched_for"))
+    best = F.min_by(F.struct(*cols), F.struct("fetched_at", "fetched_for", *_completeness(feed)))
     return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
 
 
 def latest_delivery(feed: DataFrame) -> DataFrame:
-    """One document per id: the latest ``fetched_at`` (ties by the largest
-    ``fetched_for``)."""
+    """One document per id: the latest ``fetched_at``, ties by the largest
+    ``fetched_for``, then by completeness."""
     cols = feed.columns
-    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetched_for"))
+    fuller = [(-c) if i < 3 else c for i, c in enumerate(_completeness(feed))]
+    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetched_for", *fuller))
     return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
 
 

@@ -137,11 +137,11 @@ def fit_pipeline(train: DataFrame, pre: Preprocessor, estimator, weight_col: str
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "p") -> DataFrame:
     """Score rows: ``out`` = P(label 1), margin ``s`` when the model has one."""
     scored = model.transform(df)
-    scored = scored.withColumn(out, vector_to_array("probability")[1])
+    extra = [vector_to_array("probability")[1].alias(out)]
     if "rawPrediction" in scored.columns:
         raw = vector_to_array("rawPrediction")
-        scored = scored.withColumn("s", raw[1] - raw[0])
-    return scored.drop("features", "rawPrediction", "probability", "prediction")
+        extra.append((raw[1] - raw[0]).alias("s"))
+    return scored.select(*[scored[c] for c in df.columns if c not in (out, "s")], *extra)
 
 
 def check_feature_list(df: DataFrame, saved_inputs: Sequence[str], base: Sequence[str] = BASE_FEATURES) -> None:

@@ -1,0 +1 @@
+"""Plain-Python reference computations used to check the Spark jobs."""
