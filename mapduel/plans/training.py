@@ -397,3 +397,57 @@ def train_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.join(counts, "map").select(
         "map", "n_train", "n_val", "n_test", "spec_auc", "spec_brier", "global_auc", "global_brier"
     )
+
+
+FOCAL_GAMMAS = (0.5, 1.0, 1.5, 2.0)
+FOCAL_ALPHAS = (0.1, 0.25, 0.5)
+
+
+def focal_search(spark: SparkSession, data_dir: str, gammas=FOCAL_GAMMAS, alphas=FOCAL_ALPHAS) -> DataFrame:
+    """Per eligible map: logistic specialists trained under every focal
+    (gamma, alpha) cell, Platt-calibrated on validation rows; the cell with
+    the fewest validation false positives, then the highest validation AUC,
+    then grid order is kept and scored on test rows.
+
+    All (map, cell) specialists are fitted together by grouped Newton steps;
+    the grid is a literal array on each train row, so no join expands it.
+    """
+    from mapduel.operators.features import eligible_segments
+    from mapduel.operators.grouped_logistic import fit_grouped_logistic, grouped_margin
+
+    ft, train = _splits(spark, data_dir)
+    pre = ops.Preprocessor.fit(train)
+    z = [f"z_{f}" for f in pre.stats]
+    maps = eligible_segments(ft).where("specialist").select("map")
+    rows = ops.standardize(ft.join(maps, "map", "left_semi"), pre.stats).withColumn("y", F.col(ops.LABEL).cast("double"))
+    rows = rows.where(F.col("y").isNotNull())
+    tr = rows.where(F.col("split_row") == "train")
+    base = fit_grouped_logistic(tr, ["map"], z, label="y")
+    in_sample = grouped_margin(tr, base, ["map"], z).withColumn("__p", 1.0 / (1.0 + F.exp(-F.col("s"))))
+    grid = F.array(*[F.struct(F.lit(float(g)).alias("gamma"), F.lit(float(a)).alias("alpha")) for g in gammas for a in alphas])
+    cells = in_sample.select("*", F.inline(grid))
+    raw = F.when(
+        F.col("y") == 1, F.col("alpha") * F.pow(1 - F.col("__p"), F.col("gamma"))
+    ).otherwise((1 - F.col("alpha")) * F.pow(F.col("__p"), F.col("gamma")))
+    cells = cells.withColumn("__raw", raw)
+    means = cells.groupBy("map", "gamma", "alpha").agg(F.avg("__raw").alias("__mean"))
+    cells = cells.join(F.broadcast(means), ["map", "gamma", "alpha"]).withColumn("weight", F.col("__raw") / F.col("__mean"))
+    keys = ["map", "gamma", "alpha"]
+    models = fit_grouped_logistic(cells, keys, z, label="y", weight="weight")
+    held = rows.where(F.col("split_row").isin("val", "test")).select("*", F.inline(grid))
+    scored = grouped_margin(held, models, keys, z)
+    cal = fit_platt(scored.where(F.col("split_row") == "val"), keys, score="s")
+    scored = scored.join(F.broadcast(cal.select(*keys, "a", "b")), keys).withColumn(
+        "p", 1.0 / (1.0 + F.exp(F.col("a") * F.col("s") + F.col("b")))
+    )
+    val = scored.where(F.col("split_row") == "val")
+    vm = metrics.confusion_counts(val, keys).join(metrics.roc_auc(val, keys), keys, "left")
+    best = vm.groupBy("map").agg(
+        F.min_by(F.struct("gamma", "alpha", "fp", "roc_auc"), F.struct("fp", (-F.coalesce("roc_auc", F.lit(0.0))), "gamma", "alpha")).alias("c")
+    ).select("map", F.col("c.gamma").alias("gamma"), F.col("c.alpha").alias("alpha"), F.col("c.fp").alias("val_fp"), F.col("c.roc_auc").alias("val_auc"))
+    test = scored.where(F.col("split_row") == "test").join(best.select("map", "gamma", "alpha"), keys, "left_semi")
+    tm = metrics.confusion_counts(test, ["map"]).join(metrics.full_metrics(test, ["map"]), "map")
+    return best.join(tm, "map", "left").select(
+        "map", "gamma", "alpha", "val_fp", "val_auc",
+        F.col("fp").alias("test_fp"), F.col("fn").alias("test_fn"), "accuracy", F.col("roc_auc").alias("test_auc"), "brier",
+    )
