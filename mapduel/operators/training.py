@@ -37,6 +37,23 @@ BASE_FEATURES = (
     "recent_form_A",
     "recent_form_B",
 )
+# Pre-map features of the global and per-map models: the base features plus
+# rating and rate differences and the new-map flag.  Team encodings are left
+# out because train rows see their own label in them.
+GLOBAL_FEATURES = (
+    "rank_diff",
+    "picked_by_is_A",
+    "is_decider",
+    "map_winrate_A",
+    "map_winrate_B",
+    "recent_form_A",
+    "recent_form_B",
+    "elo_diff",
+    "map_elo_diff",
+    "last5_map_diff",
+    "h2h_diff",
+    "new_map_flag",
+)
 LABEL = "winner_is_A"
 SEED = 42
 

@@ -320,7 +320,7 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
     calibrated on validation rows; test metrics of the calibrated models.
     Each fitted pipeline, its calibrator and chosen parameters are saved."""
     ft, train = _splits(spark, data_dir)
-    pre = ops.Preprocessor.fit(train)
+    pre = ops.Preprocessor.fit(train, ops.GLOBAL_FEATURES)
     val = ft.where(F.col("split_row") == "val")
     test = ft.where(F.col("split_row") == "test")
     counts = ft.where(F.col(ops.LABEL).isNotNull()).agg(
@@ -363,7 +363,7 @@ def train_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     from mapduel.operators.features import eligible_segments
 
     ft, train = _splits(spark, data_dir)
-    pre = ops.Preprocessor.fit(train)
+    pre = ops.Preprocessor.fit(train, ops.GLOBAL_FEATURES)
     est = ops.GBTClassifier(seed=SEED, maxIter=20, maxDepth=4)
     glob = ops.fit_pipeline(train, pre, est)
     elig = [r["map"] for r in eligible_segments(ft).where("specialist").select("map").orderBy("map").collect()]
