@@ -19,6 +19,10 @@ from mapduel.operators.names import normalize_names
 
 FINISHED_STATUSES = ("finished", "completed", "ended")
 
+# Document fields that flattening reads, and those the admission rules add.
+FLATTEN_COLUMNS = ("start_date", "team1", "team2", "match_maps", "games")
+INGEST_COLUMNS = FLATTEN_COLUMNS + ("discipline_id", "series", "tournament")
+
 CONTEST_COLUMNS = (
     "match_id",
     "veto_order",
@@ -56,29 +60,39 @@ def _completeness(feed: DataFrame) -> list[Column]:
     document first (fewer null fields, more veto entries, then more games),
     then a hash of the content, so the choice never depends on row order."""
     nulls = sum((F.col(c).isNull().cast("int") for c in feed.columns), F.lit(0))
-    return [
-        nulls.alias("nulls"),
-        (-F.coalesce(F.size("match_maps"), F.lit(-1))).alias("veto"),
-        (-F.coalesce(F.size("games"), F.lit(-1))).alias("games"),
-        F.xxhash64(*[F.col(c) for c in feed.columns]).alias("content"),
-    ]
+    keys = [nulls.alias("nulls")]
+    for arr in ("match_maps", "games"):
+        if arr in feed.columns:
+            keys.append((-F.coalesce(F.size(arr), F.lit(-1))).alias(arr))
+    keys.append(F.xxhash64(*[F.col(c) for c in feed.columns]).alias("content"))
+    return keys
+
+
+def _project(feed: DataFrame, columns) -> DataFrame:
+    if columns is None:
+        return feed
+    wanted = ["id", "fetched_at", "fetched_for"] + [c for c in columns if c not in ("id", "fetched_at", "fetched_for")]
+    return feed.select(*wanted)
 
 
-def first_delivery(feed: DataFrame) -> DataFrame:
+def first_delivery(feed: DataFrame, columns=None) -> DataFrame:
     """One document per id: the earliest ``fetched_at``, ties by the smallest
-    ``fetched_for``, then by completeness.  A hash aggregate with partial
-    aggregation, so repeated deliveries are reduced before the shuffle."""
-    cols = feed.columns
-    best = F.min_by(F.struct(*cols), F.struct("fetched_at", "fetched_for", *_completeness(feed)))
+    ``fetched_for``, then by completeness.  ``columns`` limits the document
+    to what the caller needs, so the scan reads only those columns.  A hash
+    aggregate with partial aggregation: repeated deliveries are reduced
+    before the shuffle."""
+    feed = _project(feed, columns)
+    best = F.min_by(F.struct(*feed.columns), F.struct("fetched_at", "fetched_for", *_completeness(feed)))
     return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
 
 
-def latest_delivery(feed: DataFrame) -> DataFrame:
+def latest_delivery(feed: DataFrame, columns=None) -> DataFrame:
     """One document per id: the latest ``fetched_at``, ties by the largest
     ``fetched_for``, then by completeness."""
-    cols = feed.columns
-    fuller = [(-c) if i < 3 else c for i, c in enumerate(_completeness(feed))]
-    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetched_for", *fuller))
+    feed = _project(feed, columns)
+    keys = _completeness(feed)
+    fuller = [(-c) for c in keys[:-1]] + keys[-1:]
+    best = F.max_by(F.struct(*feed.columns), F.struct("fetched_at", "fetched_for", *fuller))
     return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
 
 
@@ -288,7 +302,7 @@ def flatten_documents(docs: DataFrame, rankings: DataFrame, aliases: DataFrame,
 def admitted_documents(feed: DataFrame, as_of: dt.datetime | str | None = None, discipline_id: int = 1) -> DataFrame:
     """First delivery of each match, kept when it belongs to the discipline,
     started within the last 180 days and is finished at ``as_of``."""
-    docs = first_delivery(feed)
+    docs = first_delivery(feed, INGEST_COLUMNS)
     return docs.where(
         (F.col("discipline_id") == discipline_id) & recent_predicate(as_of) & finished_predicate(as_of)
     )

@@ -12,6 +12,7 @@ from mapduel.operators.names import name_table
 from mapduel.sources.tables import bounded_broadcast, table
 
 DEFAULT_AS_OF = "2027-01-01 12:00:00"
+PICK_COLUMNS = ["team1", "team2", "match_maps", "games"]
 
 
 def _dims(spark: SparkSession, data_dir: str):
@@ -22,7 +23,7 @@ def _dims(spark: SparkSession, data_dir: str):
 
 def dedup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of each match id (earliest fetch, then lowest requesting team)."""
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), ["status", "slug"])
     return docs.select("id", "fetched_for", "fetched_at", "status", "slug")
 
 
@@ -42,7 +43,7 @@ def filter_finished(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 def explode_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pick or decider of each match's veto."""
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), PICK_COLUMNS)
     return ops.exploded_picks(docs).select(
         "match_id", F.col("veto_order").cast("int"), "choice_type", "team_id", "map_name", "map_slug"
     )
@@ -50,7 +51,7 @@ def explode_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_picks_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pick or decider with the first game of its match played on that map."""
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), PICK_COLUMNS)
     picks = ops.picks_with_games(ops.exploded_picks(docs))
     return picks.select(
         "match_id", F.col("veto_order").cast("int"), "game_pos", "winner_id", "team1_score", "team2_score"
@@ -62,7 +63,7 @@ def pick_context(spark: SparkSession, data_dir: str) -> DataFrame:
     from mapduel.operators.names import normalize_names
 
     _, aliases = _dims(spark, data_dir)
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), PICK_COLUMNS)
     picks = ops.exploded_picks(docs).withColumn("__n1", F.col("team1")["name"]).withColumn("__n2", F.col("team2")["name"])
     picks = normalize_names(picks, aliases, {"team_A": "__n1", "team_B": "__n2"})
     return ops.pick_context(picks).select(
@@ -73,7 +74,7 @@ def pick_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' tracked-list ranks per match (51 when unlisted)."""
     rankings, _ = _dims(spark, data_dir)
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed")).select(
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), ["team1", "team2"]).select(
         F.col("id").alias("match_id"),
         F.col("team1")["id"].alias("team_A_id"),
         F.col("team2")["id"].alias("team_B_id"),
@@ -98,7 +99,7 @@ def tracked_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of each document's veto and games, and the maps it has results for."""
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), ["match_maps", "games"])
     names = F.transform(F.col("games"), lambda g: F.replace(F.lower(g["map_name"]), F.lit("de_"), F.lit("")))
     return docs.select(
         "id",
@@ -154,7 +155,7 @@ def parse_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document (first delivery per id) flattened to played maps."""
     rankings, aliases = _dims(spark, data_dir)
-    docs = ops.first_delivery(table(spark, data_dir, "match_feed"))
+    docs = ops.first_delivery(table(spark, data_dir, "match_feed"), ops.FLATTEN_COLUMNS)
     return ops.flatten_documents(docs, rankings, aliases)
 
 

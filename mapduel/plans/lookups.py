@@ -18,9 +18,11 @@ DEFAULT_AS_OF = "2027-01-01 12:00:00"
 SEARCH_TEXTS = ("nova", " IRON ", "ünited", "ro", "zz")
 
 
-def _matches(spark: SparkSession, data_dir: str, discipline_id: int = 1) -> DataFrame:
-    """Latest delivery of each match of the discipline, with a parsed start."""
-    docs = latest_delivery(table(spark, data_dir, "match_feed"))
+def _matches(spark: SparkSession, data_dir: str, extra=(), discipline_id: int = 1) -> DataFrame:
+    """Latest delivery of each match of the discipline, with a parsed start;
+    only the listed document fields are read."""
+    columns = ["slug", "status", "tier_rank", "start_date", "discipline_id", *extra]
+    docs = latest_delivery(table(spark, data_dir, "match_feed"), columns)
     return docs.where(F.col("discipline_id") == discipline_id).withColumn("start", parse_start(F.col("start_date")))
 
 
@@ -51,7 +53,7 @@ def team_match_history(
     """Per team, the newest finished matches started strictly inside the
     ``days`` before ``as_of``."""
     now = as_of_literal(as_of)
-    m = _matches(spark, data_dir).where(
+    m = _matches(spark, data_dir, ["team1", "team2"]).where(
         (F.col("status") == "finished")
         & (F.col("start") > now - F.make_interval(days=F.lit(days)))
         & (F.col("start") < now)
@@ -65,7 +67,7 @@ def team_match_history(
 
 def team_upcoming_matches(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Per team, upcoming or current matches, latest start first."""
-    m = _matches(spark, data_dir).where(F.col("status").isin("upcoming", "current"))
+    m = _matches(spark, data_dir, ["team1", "team2"]).where(F.col("status").isin("upcoming", "current"))
     rows = _team_rows(m)
     order = [F.col("start").desc_nulls_last(), F.col("id").desc()]
     return ops.top_k(rows, ["team_id"], order, limit).select(
@@ -75,7 +77,7 @@ def team_upcoming_matches(spark: SparkSession, data_dir: str, limit: int = 100)
 
 def player_matches(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Per player, the newest matches listing them, in four statuses."""
-    m = _matches(spark, data_dir).where(F.col("status").isin("upcoming", "current", "finished", "defwin"))
+    m = _matches(spark, data_dir, ["player_ids"]).where(F.col("status").isin("upcoming", "current", "finished", "defwin"))
     rows = m.withColumn("player_id", F.explode(F.array_distinct(F.filter("player_ids", lambda x: x.isNotNull()))))
     order = [F.col("start").desc_nulls_last(), F.col("id").desc()]
     return ops.top_k(rows, ["player_id"], order, limit).select(

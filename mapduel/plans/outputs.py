@@ -23,7 +23,7 @@ def ingest_report(spark: SparkSession, feed, rankings, aliases, out: str, as_of:
     """Ingest ``feed`` into a month-partitioned contest table at ``out``."""
     feed = feed.persist()
     read = feed.count()
-    docs = feed_ops.first_delivery(feed).persist()
+    docs = feed_ops.first_delivery(feed, feed_ops.INGEST_COLUMNS).persist()
     unique = docs.count()
     admitted = docs.where(
         (F.col("discipline_id") == 1) & feed_ops.recent_predicate(as_of) & feed_ops.finished_predicate(as_of)
