@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapduel.operators.metrics import attach_scalar
@@ -74,7 +74,7 @@ def scaling_stats(train: DataFrame, features: Sequence[str] = BASE_FEATURES) ->
 
 def train_categories(train: DataFrame, col: str = "map") -> list[str]:
     """Sorted distinct train values of ``col``; the first is the dropped
-    reference level."""
+    baseline level."""
     return [r[0] for r in train.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
 
 
@@ -161,13 +161,40 @@ def positive_probability(model: PipelineModel, df: DataFrame, out: str = "p") ->
     return scored.select(*[scored[c] for c in df.columns if c not in (out, "s")], *extra)
 
 
-def check_feature_list(df: DataFrame, saved_inputs: Sequence[str], base: Sequence[str] = BASE_FEATURES) -> None:
-    """Refuse to score rows that lack a feature the model was fitted on."""
-    missing = [f for f in base if f not in df.columns]
+def save_unit(model: PipelineModel, pre: Preprocessor, path: str) -> None:
+    """Save a fitted pipeline (preprocessing, assembly, model) with its
+    feature list, so that it is loaded and checked as one unit."""
+    model.write().overwrite().save(f"{path}/pipeline")
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(pre.to_json(),)], "preprocessing string").coalesce(1).write.mode("overwrite").json(
+        f"{path}/features"
+    )
+
+
+def load_unit(spark, path: str) -> tuple[PipelineModel, dict]:
+    """Load a saved unit: the pipeline and its fitted feature description."""
+    model = PipelineModel.load(f"{path}/pipeline")
+    meta = json.loads(spark.read.json(f"{path}/features").first()["preprocessing"])
+    return model, meta
+
+
+def check_feature_list(df: DataFrame, meta: dict) -> None:
+    """Refuse rows whose feature list differs from the fitted one: every
+    fitted feature must be present (the map column too when indicators were
+    fitted)."""
+    needed = list(meta["stats"])
+    if meta.get("categories"):
+        needed.append("map")
+    missing = [f for f in needed if f not in df.columns]
     if missing:
         raise ValueError(f"rows lack fitted features {missing}; refit the model for this feature list")
-    if not all(n.startswith("z_") or n.startswith("map=") for n in saved_inputs):
-        raise ValueError("saved feature list does not match this preprocessing")
+
+
+def score_unit(spark, path: str, df: DataFrame) -> DataFrame:
+    """Score rows with a saved unit after checking their feature list."""
+    model, meta = load_unit(spark, path)
+    check_feature_list(df, meta)
+    return positive_probability(model, df)
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:

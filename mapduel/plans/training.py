@@ -2,7 +2,7 @@
 
 Train, validation and test rows come from ``split_row``.  Fitted state
 (statistics, categories, calibrators, chosen parameters) is small and
-lives on the driver or in small tables; the data never leaves Spark.
+lives in the Spark driver process or in small tables; the data never leaves Spark.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def train_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFr
         maxIter=1000, tol=1e-12, regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False
     )
     model = ops.fit_pipeline(labelled, pre, lr)
-    model.write().overwrite().save(scratch_path(spark, "logistic-pipeline"))
+    ops.save_unit(model, pre, scratch_path(spark, "logistic-pipeline"))
     lrm = model.stages[-1]
     names = [n[2:] if n.startswith("z_") else n for n in pre.inputs]
     rows = [(nm, float(w)) for nm, w in zip(names, lrm.coefficients.toArray())] + [("intercept", float(lrm.intercept))]
@@ -148,7 +148,7 @@ def _cv_fit(train: DataFrame, pre, estimator, grid, folds: str = "stratified"):
         estimatorParamMaps=grid_maps,
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
         foldCol="fold",
-        parallelism=4,
+        parallelism=8,
         seed=SEED,
     )
     return cv.fit(rows), grid_maps
@@ -332,7 +332,12 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "logistic": (ops.LogisticRegression(maxIter=200, standardization=False), lambda e: ParamGridBuilder().addGrid(e.regParam, [0.001, 0.1]).build()),
         "forest": (ops.RandomForestClassifier(seed=SEED, numTrees=30), lambda e: ParamGridBuilder().addGrid(e.maxDepth, [4, 6]).build()),
         "boosted_depthwise": (ops.GBTClassifier(seed=SEED, maxIter=20), lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 4]).build()),
-        "boosted_leafwise": (ops.GBTClassifier(seed=SEED, maxIter=20, stepSize=0.05, minInstancesPerNode=20), lambda e: ParamGridBuilder().addGrid(e.maxDepth, [5, 6]).build()),
+        "boosted_leafwise": (
+            ops.GBTClassifier(
+                seed=SEED, maxIter=30, stepSize=0.05, minInstancesPerNode=40, subsamplingRate=0.7, featureSubsetStrategy="sqrt"
+            ),
+            lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 4]).build(),
+        ),
         "perceptron": (
             ops.MultilayerPerceptronClassifier(seed=SEED, maxIter=100),
             lambda e: ParamGridBuilder().addGrid(e.layers, [[len(pre.inputs), 8, 2], [len(pre.inputs), 16, 2]]).build(),
@@ -343,13 +348,12 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for family, (est, grid) in grids.items():
         cv_model, maps = _cv_fit(train, pre, est, grid)
         best = cv_model.bestModel
-        best.write().overwrite().save(f"{root}/{family}/pipeline")
+        ops.save_unit(best, pre, f"{root}/{family}")
         m, cal = _calibrated_test_metrics(best, val, test, family)
         cal.write.mode("overwrite").parquet(f"{root}/{family}/calibrator")
         chosen = maps[max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])]
         spark.createDataFrame(
-            [(family, json.dumps({p.name: v for p, v in chosen.items()}), pre.to_json())],
-            "family string, params string, preprocessing string",
+            [(family, json.dumps({p.name: v for p, v in chosen.items()}))], "family string, params string"
         ).write.mode("overwrite").json(f"{root}/{family}/params")
         part = m.select(F.col("model"), "accuracy", "roc_auc", "brier", "log_loss")
         out = part if out is None else out.unionByName(part)

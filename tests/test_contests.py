@@ -1,4 +1,4 @@
-"""The veto-log contest table against a sequential reference."""
+"""The veto-log contest table against a sequential computation."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ import pytest
 from mapduel.plans import contests as plans
 from mapduel.plans.profiling import violations
 from tests.helpers import close
-from tests.reference_impl.contests import build
+from tests.sequential.contests import build
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_contest_table_matches_reference(spark, request, folder):
+def test_contest_table_matches_sequential_build(spark, request, folder):
     path = request.getfixturevalue(folder)
     picks = pq.read_table(os.path.join(path, "map_picks.parquet")).to_pylist()
     aliases = [(r["alias"], r["canonical"]) for r in pq.read_table(os.path.join(path, "team_aliases.parquet")).to_pylist()]

@@ -1,4 +1,4 @@
-"""Match-document rules: edge cases and a sequential reference on real tables."""
+"""Match-document rules: edge cases and a sequential computation on real tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from mapduel.functions.text import segment_display, segment_key, segment_slug, t
 from mapduel.operators import feed as ops
 from mapduel.operators.names import name_table
 from mapduel.plans import feed as plans
-from tests.reference_impl import feed as ref
+from tests.sequential import feed as seq
 
 FEED_DDL = (
     "id BIGINT, start_date STRING, series STRUCT<status: STRING, end_date: STRING>, "
@@ -75,13 +75,13 @@ def _tables(path):
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_flatten_and_ingest_match_reference(spark, request, folder):
+def test_flatten_and_ingest_match_sequential(spark, request, folder):
     path = request.getfixturevalue(folder)
     feed, aliases, ranks = _tables(path)
-    norm = ref.normalizer(aliases)
-    first = ref.first_deliveries(feed)
-    flat = [r for d in first.values() for r in ref.flatten(d, norm, ranks)]
-    admitted = [r for d in first.values() if d["discipline_id"] == 1 and ref.recent(d) and ref.finished(d) for r in ref.flatten(d, norm, ranks)]
+    norm = seq.normalizer(aliases)
+    first = seq.first_deliveries(feed)
+    flat = [r for d in first.values() for r in seq.flatten(d, norm, ranks)]
+    admitted = [r for d in first.values() if d["discipline_id"] == 1 and seq.recent(d) and seq.finished(d) for r in seq.flatten(d, norm, ranks)]
     for job, expect in ((plans.flatten_matches, flat), (plans.ingest_match_feed, admitted)):
         got = {(r.match_id, r.veto_order): r.asDict() for r in job(spark, path).collect()}
         want = {(r["match_id"], r["veto_order"]): r for r in expect}
