@@ -7,6 +7,8 @@ label, pre-map win rates and form, and two split columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,9 +108,23 @@ def played_contests(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, d
     )
 
 
-def ml_dataset(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, default_rank: int = 51) -> DataFrame:
-    """The ML-ready contest table (``CONTEST_COLUMNS``)."""
+def ml_dataset(
+    picks: DataFrame,
+    aliases: DataFrame,
+    rankings: DataFrame,
+    default_rank: int = 51,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The ML-ready contest table (``CONTEST_COLUMNS``).
+
+    The played contests feed four independent branches (two history passes
+    and two splits).  ``stage``, when given, materialises them first (for
+    example to Parquet in the checkpoint folder), so each branch starts from
+    a scan instead of recomputing the cleaning steps.
+    """
     contests = played_contests(picks, aliases, rankings, default_rank)
+    if stage is not None:
+        contests = stage(contests)
     contests = pre_match_rates(contests)
     contests = split_rows_by_time(contests)
     contests = split_groups_by_time(contests)

@@ -32,7 +32,7 @@ def _build_contests(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = table_in_order(spark, data_dir, "map_picks")
     aliases = bounded_broadcast(table(spark, data_dir, "team_aliases"))
     rankings = bounded_broadcast(table(spark, data_dir, "rankings"))
-    return ml_dataset(picks, aliases, rankings)
+    return ml_dataset(picks, aliases, rankings, stage=lambda df: materialize(df, "played-contests"))
 
 
 def shared_view(spark: SparkSession, kind: str, data_dir: str, build) -> DataFrame:
