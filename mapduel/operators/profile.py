@@ -230,32 +230,34 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 101) -> D
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over pairwise
-    non-null rows; null for fewer than two rows or a constant side.  One
-    pass of stable co-moment aggregates for the unordered pairs."""
+    non-null rows; null for fewer than two rows or a constant side.
+
+    Each row emits its (a, b, x, y) pairs inline; four stable co-moment
+    aggregates then run per pair with partial aggregation, so the shuffle
+    carries one row per pair per task and no huge aggregate is compiled.
+    """
     columns = list(columns or numeric_columns(df))
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(ya, xb).alias(f"__n{k}"),
-            F.regr_sxy(ya, xb).alias(f"__sxy{k}"),
-            F.regr_sxx(ya, xb).alias(f"__sxx{k}"),
-            F.regr_syy(ya, xb).alias(f"__syy{k}"),
+    arr = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
         ]
-    agg = df.agg(*aggs)
-
-    def r(k: int) -> Column:
-        den = F.sqrt(F.col(f"__sxx{k}") * F.col(f"__syy{k}"))
-        ok = (F.col(f"__n{k}") >= 2) & (den > 0)
-        return F.when(ok, F.col(f"__sxy{k}") / den)
-
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r(k).alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r(k).alias("r")))
-    return agg.select(F.inline(F.array(*rows)))
+    )
+    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (den > 0), F.col("sxy") / den)
+    known = agg.select("a", "b", r.alias("r"))
+    every = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    upper = every.join(known, ["a", "b"], "left")
+    lower = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return upper.unionByName(lower)
 
 
 def strong_correlations(corr: DataFrame, cutoff: float = 0.7) -> DataFrame:
