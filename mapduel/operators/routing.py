@@ -112,15 +112,18 @@ def paired_bootstrap(
     seed: int = 42,
     min_rows: int = 20,
     level: float = 0.95,
+    blocks: int = 1024,
 ) -> DataFrame:
     """Per map with at least ``min_rows`` pairs: ``mean_diff`` (exact), the
     bootstrap interval of the mean gap and ``p_value`` = share of resample
     means at or below 0.
 
-    Resamples use Poisson(1) row weights drawn from a hash of (seed, row,
-    replicate): each row is expanded to ``replicates`` weighted copies inside
-    its task and summed per (map, replicate) by a partial aggregate, so the
-    shuffle carries one row per (map, replicate) per task.
+    Rows are first summed into ``blocks`` hash-assigned micro-blocks per map
+    (one pass, partial aggregation).  Each replicate gives every block a
+    Poisson(1) weight drawn from a hash of (seed, map, block, replicate), and
+    the resample mean is ``sum(w * block_sum) / sum(w * block_count)``.  The
+    work is O(rows + replicates x blocks) whatever the row count; a map with
+    fewer rows than blocks is resampled row by row.
     """
     counted = pairs.groupBy("map").agg(
         F.count(F.lit(1)).alias("test_count"),
@@ -130,11 +133,13 @@ def paired_bootstrap(
     )
     eligible = counted.where(F.col("test_count") >= min_rows)
     rows = pairs.join(eligible.select("map"), "map", "left_semi")
-    rows = rows.select("map", "match_id", "map_number", "g", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    h = F.xxhash64(F.lit(seed), F.col("match_id"), F.col("map_number"), F.col("b"))
+    block = F.pmod(F.xxhash64(F.lit(seed), F.col("match_id"), F.col("map_number")), F.lit(blocks))
+    sums = rows.groupBy("map", block.alias("block")).agg(F.sum("g").alias("s"), F.count(F.lit(1)).alias("c"))
+    draws = sums.select("map", "block", "s", "c", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
+    h = F.xxhash64(F.lit(seed), F.col("map"), F.col("block"), F.col("b"))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    rows = rows.withColumn("w", _poisson1(u))
-    means = rows.groupBy("map", "b").agg((F.sum(F.col("w") * F.col("g")) / F.sum("w")).alias("m"))
+    draws = draws.withColumn("w", _poisson1(u))
+    means = draws.groupBy("map", "b").agg((F.sum(F.col("w") * F.col("s")) / F.sum(F.col("w") * F.col("c"))).alias("m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     stats = means.where(F.col("m").isNotNull()).groupBy("map").agg(
         F.percentile("m", lo).alias("ci_low"),
