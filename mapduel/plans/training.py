@@ -329,7 +329,7 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("split_row") == "test").alias("n_test"),
     )
     grids = {
-        "logistic": (ops.LogisticRegression(maxIter=200, standardization=False), lambda e: ParamGridBuilder().addGrid(e.regParam, [0.001, 0.1]).build()),
+        "logistic": (ops.LogisticRegression(maxIter=100, standardization=False), lambda e: ParamGridBuilder().addGrid(e.regParam, [0.001, 0.1]).build()),
         "forest": (ops.RandomForestClassifier(seed=SEED, numTrees=30), lambda e: ParamGridBuilder().addGrid(e.maxDepth, [4, 6]).build()),
         "boosted_depthwise": (ops.GBTClassifier(seed=SEED, maxIter=20), lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 4]).build()),
         "boosted_leafwise": (
@@ -339,7 +339,7 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 4]).build(),
         ),
         "perceptron": (
-            ops.MultilayerPerceptronClassifier(seed=SEED, maxIter=100),
+            ops.MultilayerPerceptronClassifier(seed=SEED, maxIter=60),
             lambda e: ParamGridBuilder().addGrid(e.layers, [[len(pre.inputs), 8, 2], [len(pre.inputs), 16, 2]]).build(),
         ),
     }
