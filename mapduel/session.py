@@ -46,10 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        # A single-machine session may use a fresh local folder.
-        root = tempfile.mkdtemp(prefix="mapduel-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # A single-machine session may use a fresh local folder.  The
+        # setting itself cannot change once the context runs, so the folder
+        # is given to the context and read back from it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mapduel-checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

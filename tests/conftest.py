@@ -23,10 +23,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="mapduel-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        # The key is fixed once the context starts; the context's folder is read instead.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mapduel-test-checkpoint-"))
     yield session
 
 
