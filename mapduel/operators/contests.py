@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapduel.functions.text import strip_ws, veto_map_name
+from mapduel.operators.columns import number_in_group, played_rows, rank_gap
 from mapduel.operators.history import pre_match_rates
 from mapduel.operators.names import normalize_names
 from mapduel.operators.splits import split_groups_by_time, split_rows_by_time
@@ -76,10 +77,9 @@ def played_contests(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, d
     rows, rows not marked played and undated rows are dropped; map_number is
     the position among the match's kept rows in table order.
     """
-    kept = picks.where((F.col("map_was_played") == F.lit(True)) & F.col("date").isNotNull())
+    kept = played_rows(picks).where(F.col("date").isNotNull())
     kept = distinct_veto_rows(kept)
-    w_match = Window.partitionBy("match_id").orderBy(F.struct("_file", "_row"))
-    kept = kept.withColumn("map_number", F.row_number().over(w_match).cast("int"))
+    kept = number_in_group(kept, "match_id", [F.struct("_file", "_row")])
     kept = normalize_names(kept, aliases, {"team_A": "team1", "team_B": "team2"})
     y = side_label(F.col("map_winner"))
     kept = kept.select(
@@ -103,9 +103,7 @@ def played_contests(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, d
             .withColumn(f"team_{side}_rank", F.coalesce(F.col("__rank"), F.lit(default_rank)).cast("int"))
             .drop("__rname", "__rank")
         )
-    return kept.withColumn("rank_diff", (F.col("team_A_rank") - F.col("team_B_rank")).cast("int")).withColumn(
-        "abs_rank_diff", F.abs(F.col("rank_diff")).cast("int")
-    )
+    return rank_gap(kept)
 
 
 def ml_dataset(

@@ -10,10 +10,10 @@ import os
 import duckdb
 import pytest
 
-from mapduel.plans import contests, evaluation, features, feed, lookups, profiling, scoring
+from mapduel.plans import columns, contests, evaluation, features, feed, lookups, profiling, scoring
 from mapduel.plans.sql import load_all
 
-MODULES = (contests, feed, lookups, evaluation, profiling, features, scoring)
+MODULES = (columns, contests, feed, lookups, evaluation, profiling, features, scoring)
 STATEMENTS = load_all()
 
 
