@@ -73,6 +73,29 @@ def train_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFr
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input vector fitted on train rows, in order: standard
+    scores of the numeric features, then map indicators."""
+    _, train = _splits(spark, data_dir)
+    pre = ops.Preprocessor.fit(train)
+    numeric = set(ops.input_names(pre.stats, []))
+    rows = [(i, name, "numeric" if name in numeric else "indicator") for i, name in enumerate(pre.inputs)]
+    return spark.createDataFrame(rows, "position int, feature string, kind string")
+
+
+def persist_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic pipeline fitted on train rows, saved as one unit with its
+    feature list, loaded back and used to score validation and test rows.
+    Loading checks the rows carry every fitted feature."""
+    ft, train = _splits(spark, data_dir)
+    pre = ops.Preprocessor.fit(train)
+    model = ops.fit_pipeline(train, pre, ops.family_estimators(SEED)["logistic"])
+    path = scratch_path(spark, "saved-unit")
+    ops.save_unit(model, pre, path)
+    rows = ft.where(F.col("split_row").isin("val", "test"))
+    return ops.score_unit(spark, path, rows).select(*KEY, "split_row", "map", "p")
+
+
 def _split_metrics(scored: DataFrame, groups=("split_row",)) -> DataFrame:
     rows = scored.withColumn("y", F.col(ops.LABEL).cast("double")).where(F.col("y").isNotNull() & F.col("p").isNotNull())
     return metrics.full_metrics(rows, list(groups))

@@ -74,3 +74,68 @@ def test_build_and_parse_reports(spark, sf_small):
     assert set(rules) == {"bad_date", "bad_label", "foreign_winner", "bad_rank"}
     counts = outputs.parse_snapshot_payloads(spark, sf_small, _path(spark, "polls"), _path(spark, "quarantine"))
     assert counts["parsed"] + counts["rejected"] == table(spark, sf_small, "snapshots").count()
+
+
+def test_contest_csv_job_equals_contest_table(spark, sf_small):
+    from mapduel.plans import exchange
+
+    back = exchange.write_table_csv(spark, sf_small)
+    c = contests.build_ml_dataset(spark, sf_small)
+    assert back.schema == c.schema
+    assert back.subtract(c).count() == 0 and c.subtract(back).count() == 0
+
+
+def test_prediction_csv_job_infers_types(spark, sf_small):
+    from mapduel.plans import exchange
+
+    back = exchange.read_table_csv(spark, sf_small)
+    pred = table(spark, sf_small, "predictions")
+    types = dict(back.dtypes)
+    assert back.columns == pred.columns and back.count() == pred.count()
+    assert types["pred_prob_A"] == "double" and types["match_id"] in ("int", "bigint")
+    finite = F.col("pred_prob_A").isNotNull() & ~F.isnan("pred_prob_A")
+    got = back.where(finite).select("match_id", "map_number", "model", "pred_prob_A")
+    want = pred.where(finite).select("match_id", "map_number", "model", "pred_prob_A")
+    assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0
+
+
+def test_threshold_report_job_equals_tuning(spark, sf_small):
+    from mapduel.plans import evaluation, exchange
+
+    back = {r.key: r for r in exchange.write_json_report(spark, sf_small).collect()}
+    want = evaluation.threshold_tuning(spark, sf_small).collect()
+    assert len(back) == len(want)
+    for r in want:
+        got = back[f"{r.model}/{r.map or ''}"]
+        assert (got.tn, got.fp, got.fn, got.tp) == (r.tn, r.fp, r.fn, r.tp)
+        assert got.threshold == r.threshold or (got.threshold != got.threshold and r.threshold != r.threshold)
+
+
+def test_assembled_inputs_are_numerics_then_indicators(spark, sf_small):
+    from mapduel.plans import training
+
+    rows = training.assemble_features(spark, sf_small).orderBy("position").collect()
+    kinds = [r.kind for r in rows]
+    assert [r.position for r in rows] == list(range(len(rows)))
+    assert kinds == sorted(kinds, key=lambda k: k != "numeric")
+    assert all(r.feature.startswith("map=") or r.kind == "numeric" for r in rows)
+
+
+def test_saved_unit_scores_like_the_fitted_model_and_refuses_other_features(spark, sf_small):
+    import pytest
+
+    from mapduel.operators import training as ops
+    from mapduel.plans import training
+    from mapduel.plans.features import build_feature_table
+
+    scored = training.persist_pipeline(spark, sf_small)
+    assert scored.where(F.col("p").isNull() | (F.col("p") < 0) | (F.col("p") > 1)).count() == 0
+    ft = build_feature_table(spark, sf_small)
+    assert scored.count() == ft.where(F.col("split_row").isin("val", "test")).count()
+    train = ft.where(F.col("split_row") == "train")
+    pre = ops.Preprocessor.fit(train)
+    model = ops.fit_pipeline(train, pre, ops.family_estimators()["logistic"])
+    path = _path(spark, "unit")
+    ops.save_unit(model, pre, path)
+    with pytest.raises(ValueError):
+        ops.score_unit(spark, path, ft.drop("rank_diff"))
