@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapduel.functions.text import strip_ws, veto_map_name
@@ -62,12 +62,14 @@ def side_label(c) -> F.Column:
 
 def distinct_veto_rows(picks: DataFrame) -> DataFrame:
     """Exact repeated rows counted once, keeping the first position in table
-    order (``_file``, ``_row``).  One shuffle by match id: a match's copies
-    always share its id."""
-    pos = F.struct("_file", "_row")
-    by_match = picks.repartition("match_id")
-    w_copy = Window.partitionBy(*VETO_COLUMNS).orderBy(pos)
-    return by_match.withColumn("__copy", F.row_number().over(w_copy)).where("__copy = 1").drop("__copy")
+    order (``_file``, ``_row``).
+
+    A grouped minimum rather than a window: the partial aggregate collapses
+    copies inside each scan task, so even a row repeated millions of times
+    sends one row per task to the shuffle.
+    """
+    first = F.min(F.struct("_file", "_row")).alias("__pos")
+    return picks.groupBy(*VETO_COLUMNS).agg(first).select(*VETO_COLUMNS, "__pos._file", "__pos._row")
 
 
 def played_contests(picks: DataFrame, aliases: DataFrame, rankings: DataFrame, default_rank: int = 51) -> DataFrame:
