@@ -36,3 +36,32 @@ def sigmoid(margin: Column) -> Column:
 def platt(margin: Column, a: Column, b: Column) -> Column:
     """Platt-scaled probability ``1 / (1 + exp(a m + b))``."""
     return 1.0 / (1.0 + F.exp(a * margin + b))
+
+
+def coerce_numeric(c: Column) -> Column:
+    """A stored number as double: text that does not parse, NaN and
+    +/- infinity become null."""
+    return finite_or_null(c.try_cast("double"))
+
+
+def coerce_count(c: Column) -> Column:
+    """A stored count as bigint: anything that is not a finite number
+    counts as 0."""
+    return F.coalesce(coerce_numeric(c).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def score_to_probability(
+    p_positive: Column | None = None, margin: Column | None = None, label: Column | None = None, eps: float = EPS
+) -> Column:
+    """The first usable of: the positive-class probability, the sigmoid of a
+    margin, the label itself; clipped to ``[eps, 1 - eps]``."""
+    options = []
+    if p_positive is not None:
+        options.append(finite_or_null(p_positive))
+    if margin is not None:
+        options.append(sigmoid(finite_or_null(margin)))
+    if label is not None:
+        options.append(label.cast("double"))
+    if not options:
+        raise ValueError("score_to_probability needs a probability, a margin or a label")
+    return clip_probability(F.coalesce(*options))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapduel.functions.probability import clip_probability, finite_or_null, log_loss_term
+from mapduel.functions.probability import clip_probability, coerce_numeric, log_loss_term
 from mapduel.operators import metrics, routing
 from mapduel.operators.calibration import fit_platt
 from mapduel.operators.lookup import top_k
@@ -21,7 +21,7 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with NaN and infinities as null, and clipped for log-loss."""
     pred = table(spark, data_dir, "predictions")
-    p = finite_or_null(F.col("pred_prob_A"))
+    p = coerce_numeric(F.col("pred_prob_A"))
     return pred.select(*KEY, "model", p.alias("p"), clip_probability(p).alias("p_clipped"))
 
 

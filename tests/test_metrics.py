@@ -117,3 +117,26 @@ def test_finite_or_null(spark):
     out = [r.c for r in df.select(clip_probability(finite_or_null(F.col("p"))).alias("c")).collect()]
     assert out[:3] == [None, None, None]
     assert out[3] == 1e-12 and out[4] == 1 - 1e-12
+
+
+def test_coercion_of_stored_numbers(spark):
+    from mapduel.functions.probability import coerce_count, coerce_numeric
+
+    rows = [("0.25",), ("abc",), ("inf",), ("-Infinity",), ("NaN",), (None,), ("7",), (" 3 ",)]
+    df = spark.createDataFrame(rows, "v string")
+    got = [(r.x, r.n) for r in df.select(coerce_numeric(F.col("v")).alias("x"), coerce_count(F.col("v")).alias("n")).collect()]
+    assert got == [(0.25, 0), (None, 0), (None, 0), (None, 0), (None, 0), (None, 0), (7.0, 7), (3.0, 3)]
+    nums = spark.createDataFrame([(float("inf"),), (float("nan"),), (0.5,)], "v double")
+    assert [r.x for r in nums.select(coerce_numeric(F.col("v")).alias("x")).collect()] == [None, None, 0.5]
+
+
+def test_score_to_probability_falls_back_in_order(spark):
+    from mapduel.functions.probability import EPS, score_to_probability
+
+    rows = [(0.7, 0.0, 1), (None, 0.0, 1), (float("nan"), None, 0), (None, None, 1), (1.0, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "p double, m double, y int")
+    p = score_to_probability(F.col("p"), F.col("m"), F.col("y"))
+    got = [r.q for r in df.select(p.alias("q")).collect()]
+    assert got[0] == 0.7 and got[1] == 0.5
+    assert got[2] == EPS and got[3] == 1.0 - EPS and got[4] == 1.0 - EPS
+    assert got[5] is None
