@@ -65,7 +65,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
     return (
         rows.agg(F.sort_array(F.collect_list(F.struct("b", "n", "t"))).alias("rows"))
         .select("rows", F.when(total > 0, target / total).otherwise(0.0).alias("share"))
-        .select(F.transform("rows", lambda r: F.log((r["t"] + PSEUDO_COUNT) / (r["n"] * F.col("share") + PSEUDO_COUNT)).cast("float")).alias("ratios"))
+        .select(
+            let(
+                F.col("share"),
+                lambda share: F.transform("rows", lambda r: F.log((r["t"] + PSEUDO_COUNT) / (r["n"] * share + PSEUDO_COUNT)).cast("float")),
+            ).alias("ratios")
+        )
     )
 
 
