@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapduel.llm import bpe, line_templates, quality_ratio, secret_scan, token_counts
+from mapduel.llm import bpe, disclosure, language_model, line_templates, packing, quality_ratio, secret_scan, shingle_join, token_counts, vector_links
 from mapduel.sources.tables import table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -37,3 +37,30 @@ def drop_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its boilerplate lines, and how many those were."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.without_recurring_lines(docs)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    return language_model.language_report(table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with the terms that give it away."""
+    return disclosure.personal_data_report(table(spark, data_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 4-word shingles, similarity 0.85."""
+    groups = shingle_join.similar_documents(table(spark, data_dir, "documents"), width=4, percent=85)
+    return groups.select(groups["id"].alias("doc_id"), "n_shingles", "component_id")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return packing.pack_documents(token_counts.with_token_counts(docs, bpe.vocabulary_path(VOCABULARY)))
+
+
+def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and representative of every embedding at a cosine of 0.9."""
+    return vector_links.link_vectors(table(spark, data_dir, "embeddings"))
