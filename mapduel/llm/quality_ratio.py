@@ -124,26 +124,24 @@ def with_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", thresho
             repeated_words(words).cast("long").alias("n_repeat_words"),
         ),
     )
-    # A subquery may not stand inside an array function, so it becomes a column first.
-    out = docs.withColumn("_ratios", ratios.select("ratios").scalar()).withColumn(
-        "quality",
-        F.struct(
-            measured.alias("words"),
-            F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            score.alias("score"),
-        ),
+    raw = F.struct(
+        measured.alias("words"),
+        F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        score.alias("score"),
     )
-    q = F.col("quality")
-    n, repeated = q["words"]["n_words"], q["words"]["n_repeat_words"]
-    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    return out.drop("_ratios").withColumn(
-        "quality",
-        F.struct(
+
+    def judged(q: Column) -> Column:
+        n, repeated = q["words"]["n_words"], q["words"]["n_repeat_words"]
+        failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+        return F.struct(
             n.alias("n_words"), q["words"]["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
             repeated.alias("n_repeat_words"), failed.alias("base_failed"), (~failed & (q["score"] >= threshold)).alias("kept"), q["score"].alias("score"),
-        ),
-    )
+        )
+
+    # A subquery may not stand inside an array function, so it becomes a column
+    # first. The measures are taken once, also where a filter asks for the verdict.
+    return docs.withColumn("_ratios", ratios.select("ratios").scalar()).withColumn("quality", let(raw, judged)).drop("_ratios")
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
