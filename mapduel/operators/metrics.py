@@ -91,13 +91,13 @@ def roc_auc(df: DataFrame, groups: Sequence[str], out: str = "roc_auc") -> DataF
     """Exact AUC per group, ties counted half; null when a class is absent."""
     sc = score_counts(df, groups)
     agg = sc.groupBy(*groups).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("__num"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("__num"),
         F.sum("pos").alias("__P"),
         F.sum("neg").alias("__N"),
     )
     return agg.select(
         *groups,
-        F.when((F.col("__P") > 0) & (F.col("__N") > 0), F.col("__num") / (F.col("__P") * F.col("__N")))
+        F.when((F.col("__P") > 0) & (F.col("__N") > 0), F.col("__num") / (F.col("__P").cast("double") * F.col("__N")))
         .cast("double")
         .alias(out),
     )
@@ -162,7 +162,9 @@ def youden_thresholds(val: DataFrame, groups: Sequence[str], default: float = 0.
     sc = sc.join(totals, list(groups))
     tp = F.col("__P") - F.col("pos_below")
     fp = F.col("__N") - F.col("neg_below")
-    sc = sc.withColumn("__j", tp * F.col("__N") - fp * F.col("__P"))
+    # Decimals: the products of two counts may exceed 64 bits.
+    exact = "decimal(18,0)"
+    sc = sc.withColumn("__j", tp.cast(exact) * F.col("__N").cast(exact) - fp.cast(exact) * F.col("__P").cast(exact))
     best = sc.groupBy(*groups).agg(
         F.max_by("p", F.struct("__j", "p")).alias("__t"),
         F.first("__P").alias("__P"),

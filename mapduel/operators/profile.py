@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,7 +263,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
 def strong_correlations(corr: DataFrame, cutoff: float = 0.7) -> DataFrame:
     """Pairs with ``a < b`` and ``|r| > cutoff``, strongest first."""
     strong = corr.where((F.col("a") < F.col("b")) & (F.abs(F.col("r")) > cutoff))
-    return top_k(strong, [], [F.abs(F.col("r")).desc(), F.col("a"), F.col("b")], 1 << 30).select("pos", "a", "b", "r")
+    order = Window.orderBy(F.abs(F.col("r")).desc(), F.col("a"), F.col("b"))
+    return strong.select(F.row_number().over(order).cast("int").alias("pos"), "a", "b", "r")
 
 
 def top_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10) -> DataFrame:

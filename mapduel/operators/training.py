@@ -161,11 +161,10 @@ def positive_probability(model: PipelineModel, df: DataFrame, out: str = "p") ->
     return scored.select(*[scored[c] for c in df.columns if c not in (out, "s")], *extra)
 
 
-def save_unit(model: PipelineModel, pre: Preprocessor, path: str) -> None:
+def save_unit(spark: SparkSession, model: PipelineModel, pre: Preprocessor, path: str) -> None:
     """Save a fitted pipeline (preprocessing, assembly, model) with its
     feature list, so that it is loaded and checked as one unit."""
     model.write().overwrite().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
     spark.createDataFrame([(pre.to_json(),)], "preprocessing string").coalesce(1).write.mode("overwrite").json(
         f"{path}/features"
     )

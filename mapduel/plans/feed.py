@@ -103,7 +103,7 @@ def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.transform(F.col("games"), lambda g: F.replace(F.lower(g["map_name"]), F.lit("de_"), F.lit("")))
     return docs.select(
         "id",
-        F.coalesce(F.size(F.col("match_maps")), F.lit(0)).cast("int").alias("n_veto"),
+        F.greatest(F.coalesce(F.size(F.col("match_maps")), F.lit(0)), F.lit(0)).cast("int").alias("n_veto"),
         F.greatest(F.coalesce(F.size(F.col("games")), F.lit(0)), F.lit(0)).cast("int").alias("n_games"),
         F.coalesce(
             F.sort_array(F.array_distinct(F.filter(names, lambda x: x.isNotNull()))),

@@ -111,6 +111,28 @@ def search_entities(spark: SparkSession, data_dir: str, texts=SEARCH_TEXTS, limi
     return ops.search_names(table(spark, data_dir, "teams"), texts, limit)
 
 
+def search_players(spark: SparkSession, data_dir: str, texts=SEARCH_TEXTS, limit: int = 4) -> DataFrame:
+    """First four players per search text: exact, prefix, then substring matches."""
+    return ops.search_names(table(spark, data_dir, "players"), texts, limit).withColumnRenamed("team_id", "player_id")
+
+
+def players_by_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player that has a slug, found by it, with the current team; free agents have none."""
+    players = table(spark, data_dir, "players").where(F.col("slug").isNotNull()).select("slug", "id", "name", "team_id")
+    teams = table(spark, data_dir, "teams").select(F.col("id").alias("team_id"), F.col("name").alias("team"), F.col("rank").alias("team_rank"))
+    return players.join(teams, "team_id", "left").select("slug", "id", "name", "team_id", "team", "team_rank")
+
+
+def matches_by_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match that has a slug, found by it, with its teams, players and played maps."""
+    matches = _matches(spark, data_dir, ["team1", "team2", "player_ids", "games"]).where(F.col("slug").isNotNull())
+    return matches.select(
+        "slug", "id", "status", "start", F.col("team1.id").alias("team1_id"), F.col("team2.id").alias("team2_id"),
+        F.coalesce(F.sort_array(F.array_distinct("player_ids")), F.array().cast("array<bigint>")).alias("players"),
+        F.coalesce(F.col("games.map_name"), F.array().cast("array<string>")).alias("maps"),
+    )
+
+
 def top_ranked_entities(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Tracked-list names resolved to teams by search; the best 50 by world rank."""
     names = bounded_broadcast(

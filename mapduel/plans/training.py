@@ -66,7 +66,7 @@ def train_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFr
         maxIter=1000, tol=1e-12, regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False
     )
     model = ops.fit_pipeline(labelled, pre, lr)
-    ops.save_unit(model, pre, scratch_path(spark, "logistic-pipeline"))
+    ops.save_unit(spark, model, pre, scratch_path(spark, "logistic-pipeline"))
     lrm = model.stages[-1]
     names = [n[2:] if n.startswith("z_") else n for n in pre.inputs]
     rows = [(nm, float(w)) for nm, w in zip(names, lrm.coefficients.toArray())] + [("intercept", float(lrm.intercept))]
@@ -91,7 +91,7 @@ def persist_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     pre = ops.Preprocessor.fit(train)
     model = ops.fit_pipeline(train, pre, ops.family_estimators(SEED)["logistic"])
     path = scratch_path(spark, "saved-unit")
-    ops.save_unit(model, pre, path)
+    ops.save_unit(spark, model, pre, path)
     rows = ft.where(F.col("split_row").isin("val", "test"))
     return ops.score_unit(spark, path, rows).select(*KEY, "split_row", "map", "p")
 
@@ -371,7 +371,7 @@ def train_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for family, (est, grid) in grids.items():
         cv_model, maps = _cv_fit(train, pre, est, grid)
         best = cv_model.bestModel
-        ops.save_unit(best, pre, f"{root}/{family}")
+        ops.save_unit(spark, best, pre, f"{root}/{family}")
         m, cal = _calibrated_test_metrics(best, val, test, family)
         cal.write.mode("overwrite").parquet(f"{root}/{family}/calibrator")
         chosen = maps[max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])]

@@ -27,6 +27,7 @@ class ContestStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.delivered_root = f"{self.root}-delivered"
 
     def read(self, upto: int | None = None) -> DataFrame:
         """All committed rows (up to version ``upto``)."""
@@ -40,7 +41,11 @@ class ContestStore:
         as_of: dt.datetime | str | None = None,
         version: int | None = None,
     ) -> dict:
-        """Append the rows of admitted, not yet stored matches of ``batch``.
+        """Append the rows of admitted matches that ``batch`` delivers first.
+
+        The first delivery of a match decides: ids are remembered whether the
+        match was admitted or not, so a later delivery adds nothing and
+        appends in any number equal one run over the whole feed.
 
         Returns a report: documents read, rows written, ids skipped as
         already stored, and whether the version was committed (False for a
@@ -51,8 +56,12 @@ class ContestStore:
             version = (existing[-1] + 1) if existing else 0
         if version in existing:
             return {"version": version, "committed": False, "documents": 0, "rows": 0, "skipped_ids": 0}
-        stored = self.read(upto=version - 1)
-        fresh, skipped = new_contest_rows(stored, batch, rankings, aliases, as_of)
+        delivered = store.read_versions(self.spark, self.delivered_root, "id bigint", version - 1)
+        skipped = batch.select("id").distinct().join(delivered, "id", "left_semi")
+        first = batch.join(delivered, "id", "left_anti")
+        # Before the rows: a replay after a failure in between finds the same earlier versions.
+        store.commit(self.spark, first.select("id").distinct(), self.delivered_root, version)
+        fresh, _ = new_contest_rows(self.read(upto=version - 1), first, rankings, aliases, as_of)
         fresh = fresh.persist()
         rows = fresh.count()
         committed = store.commit(self.spark, with_month(fresh), self.root, version, partition_by=["month"])

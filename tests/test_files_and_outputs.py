@@ -136,6 +136,6 @@ def test_saved_unit_scores_like_the_fitted_model_and_refuses_other_features(spar
     pre = ops.Preprocessor.fit(train)
     model = ops.fit_pipeline(train, pre, ops.family_estimators()["logistic"])
     path = _path(spark, "unit")
-    ops.save_unit(model, pre, path)
+    ops.save_unit(spark, model, pre, path)
     with pytest.raises(ValueError):
         ops.score_unit(spark, path, ft.drop("rank_diff"))

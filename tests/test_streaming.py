@@ -62,3 +62,13 @@ def test_live_state_batches_equal_one_pass(spark, sf_small):
     assert _same(t.read(), latest_states(valid))
     rejected = t.quarantine()
     assert rejected.count() == snaps.count() - valid.count()
+
+
+def test_first_delivery_decides_across_appends(spark, sf_small):
+    feed = table(spark, sf_small, "match_feed")
+    rankings, aliases = table(spark, sf_small, "rankings"), table(spark, sf_small, "team_aliases")
+    stored = ContestStore(spark, _root(spark, "redelivered"))
+    # Made up for the test: every match arrives without a date first, and is not admitted.
+    stored.append(feed.withColumn("start_date", F.lit("TBD")), rankings, aliases)
+    report = stored.append(feed, rankings, aliases)
+    assert stored.read().count() == 0 and report["skipped_ids"] == feed.select("id").distinct().count()

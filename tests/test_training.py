@@ -30,7 +30,7 @@ def test_saved_unit_round_trip_and_check(spark, sf_small):
     pre = ops.Preprocessor.fit(train)
     model = ops.fit_pipeline(train, pre, ops.LogisticRegression(maxIter=50))
     path = f"{checkpoint_root(spark)}/test-unit-{uuid.uuid4().hex[:8]}"
-    ops.save_unit(model, pre, path)
+    ops.save_unit(spark, model, pre, path)
     test = ft.where(F.col("split_row") == "test")
     a = {(r.match_id, r.map_number): r.p for r in ops.positive_probability(model, test).collect()}
     b = {(r.match_id, r.map_number): r.p for r in ops.score_unit(spark, path, test).collect()}
