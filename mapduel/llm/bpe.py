@@ -18,7 +18,8 @@ import heapq
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -32,6 +33,10 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MEMORY_ENTRIES = 500_000
 MEMORY_KEY_CHARS = 48
 
+# Bits for a place in a pre-token in an entry of the merge queue; a text has fewer than 2**31 bytes.
+PLACE_BITS = 32
+PLACE_MASK = (1 << PLACE_BITS) - 1
+
 
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files.
@@ -45,17 +50,21 @@ def byte_symbols() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of ``make`` by pre-token, forgotten together when there are too many."""
+    """Results of ``make`` by pre-token, forgotten together when there are too many.
+
+    Those in ``known`` are there from the start and stay.
+    """
 
-    def __init__(self, make: Callable[[str], object]):
-        super().__init__()
-        self.make = make
+    def __init__(self, make: Callable[[str], object], known: Mapping[str, object] | None = None):
+        super().__init__(known or {})
+        self.make, self.known = make, known or {}
 
     def __missing__(self, key: str):
         value = self.make(key)
         if len(key) <= MEMORY_KEY_CHARS:
-            if len(self) >= MEMORY_ENTRIES:
+            if len(self) >= MEMORY_ENTRIES + len(self.known):
                 self.clear()
+                self.update(self.known)
             self[key] = value
         return value
 
@@ -74,11 +83,12 @@ class BytePairCodec:
         self.byte_ids = [0] * 256
         for char, byte in symbols.items():
             self.byte_ids[byte] = vocabulary[char]
-        # (left id, right id) packed in one integer -> (rank, merged id)
-        self.merges = {}
+        # (left id, right id) packed in one integer -> rank, and the id that each rank makes
+        self.ranks, self.merged = {}, []
         for rank, pair in enumerate(merges):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges.setdefault(vocabulary[left] << 32 | vocabulary[right], (rank, vocabulary[left + right]))
+            self.ranks.setdefault(vocabulary[left] << 32 | vocabulary[right], rank)
+            self.merged.append(vocabulary[left + right])
         self.specials = specials
         self._ready()
 
@@ -108,33 +118,32 @@ class BytePairCodec:
         last = len(ids) - 1
         if last < 1:
             return ids
-        merges = self.merges
+        rank_of, merged_id, pop, push = self.ranks.get, self.merged, heapq.heappop, heapq.heappush
         before, after = list(range(-1, last)), [*range(1, last + 1), -1]
-        queue = []
-        for i in range(last):
-            found = merges.get(ids[i] << 32 | ids[i + 1])
-            if found:
-                queue.append((found[0], i, found[1]))
+        # A queue entry is one integer: the rank, then the place of the left symbol.
+        found = [rank_of(a << 32 | b) for a, b in pairwise(ids)]
+        queue = [rank << PLACE_BITS | i for i, rank in enumerate(found) if rank is not None]
         heapq.heapify(queue)
         while queue:
-            rank, i, merged = heapq.heappop(queue)
+            entry = pop(queue)
+            i = entry & PLACE_MASK
             j = after[i]
-            if ids[i] < 0 or j < 0:
-                continue  # merged away since
-            if merges.get(ids[i] << 32 | ids[j], (-1,))[0] != rank:
-                continue  # one side has changed since
-            ids[i], ids[j] = merged, -1
+            # One side may have been merged away or changed since.
+            if j < 0 or ids[i] < 0 or rank_of(ids[i] << 32 | ids[j]) != entry >> PLACE_BITS:
+                continue
+            merged = ids[i] = merged_id[entry >> PLACE_BITS]
+            ids[j] = -1
             k = after[i] = after[j]
             if k >= 0:
                 before[k] = i
-                found = merges.get(merged << 32 | ids[k])
-                if found:
-                    heapq.heappush(queue, (found[0], i, found[1]))
+                rank = rank_of(merged << 32 | ids[k])
+                if rank is not None:
+                    push(queue, rank << PLACE_BITS | i)
             h = before[i]
             if h >= 0:
-                found = merges.get(ids[h] << 32 | merged)
-                if found:
-                    heapq.heappush(queue, (found[0], h, found[1]))
+                rank = rank_of(ids[h] << 32 | merged)
+                if rank is not None:
+                    push(queue, rank << PLACE_BITS | h)
         return [x for x in ids if x >= 0]
 
     def parts(self, text: str) -> Iterator[tuple[str, int | None]]:

@@ -3,17 +3,42 @@
 A byte-pair vocabulary holds many strings that encode alone as exactly one
 token.  Which ones is proved once, by merging every vocabulary string with the
 full rules where the job is planned.  A pre-token in that set counts as one
-without a merge; only the rest is merged.
+without a merge; only the rest is merged.  Most of the rest are words of a few
+letters, where looking through all pairs for the best one is quicker than
+keeping a queue.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapduel.llm.bpe import BytePairCodec, Remembered
 
+# Bytes up to which a pre-token is merged without a queue; the count is the same.
+SHORT = 32
+NO_MERGE = 1 << 62
+
+
+def merged_length(codec: BytePairCodec, data: bytes) -> int:
+    """The number of tokens of one pre-token."""
+    if len(data) > SHORT:
+        return len(codec.merge(data))
+    ids, rank_of = [codec.byte_ids[b] for b in data], codec.ranks.get
+    ranks = [rank_of(a << 32 | b, NO_MERGE) for a, b in pairwise(ids)]
+    while ranks and (rank := min(ranks)) != NO_MERGE:
+        i = ranks.index(rank)
+        ids[i] = codec.merged[rank]
+        del ids[i + 1], ranks[i]
+        if i:
+            ranks[i - 1] = rank_of(ids[i - 1] << 32 | ids[i], NO_MERGE)
+        if i < len(ranks):
+            ranks[i] = rank_of(ids[i] << 32 | ids[i + 1], NO_MERGE)
+    return len(ids)
+
 
 def whole_tokens(codec: BytePairCodec) -> frozenset[str]:
     """Vocabulary strings that are one pre-token and encode alone as one token."""
@@ -36,7 +61,7 @@ class TokenCounter:
         self._ready()
 
     def _ready(self) -> None:
-        self.merged = Remembered(lambda word: len(self.codec.merge(word.encode())))
+        self.tokens = Remembered(lambda word: merged_length(self.codec, word.encode()), dict.fromkeys(self.whole, 1))
 
     def __getstate__(self):
         return {"codec": self.codec, "whole": self.whole}
@@ -46,14 +71,9 @@ class TokenCounter:
         self._ready()
 
     def count(self, text: str) -> int:
-        total, whole, merged = 0, self.whole, self.merged
+        total, tokens = 0, self.tokens
         for part, special in self.codec.parts(text):
-            if special is not None:
-                total += 1
-                continue
-            words = self.codec.split(part)
-            rest = [w for w in words if w not in whole]
-            total += len(words) - len(rest) + sum(map(merged.__getitem__, rest))
+            total += 1 if special is not None else sum(map(tokens.__getitem__, self.codec.split(part)))
         return total
 
 
