@@ -7,8 +7,11 @@ better; the policy's value is the count-weighted log-loss it achieves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from mapduel.operators.metrics import usable_predictions
 GLOBAL_MODEL = "logreg_calibrated"
 SPECIALIST_MODEL = "lightgbm_calibrated"
 KEY = ("match_id", "map_number")
+# Rows whose bootstrap weights are in memory together.
+DRAWN_TOGETHER = 256
 
 
 def paired_losses(
@@ -91,19 +96,37 @@ def policy_sensitivity(pairs: DataFrame, margins=(0.0, 0.01, 0.02), min_counts=(
     return policy_value(cells, ["margin", "min_count"])
 
 
-def _poisson1(u: F.Column) -> F.Column:
-    """Poisson(1) draw from a uniform ``u`` by the inverse CDF."""
-    import math
+def _resampled_sums(replicates: int):
+    """For ``mapInArrow`` over ``map, g, row``: per map and replicate, the drawn
+    gaps and how many rows were drawn, summed over the rows of a task.
 
-    cdf, k, acc = [], 0, 0.0
-    while acc < 1 - 1e-12 and k < 20:
-        acc += math.exp(-1) / math.factorial(k)
-        cdf.append((k, acc))
-        k += 1
-    expr = F.lit(k)
-    for kk, c in reversed(cdf):
-        expr = F.when(u < F.lit(c), F.lit(kk)).otherwise(expr)
-    return expr
+    A row is drawn Poisson(1) times.  The draw is a hash of the row and the
+    replicate, so a task that runs again draws the same.
+    """
+    below = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+    steps = np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def draws(rows: np.ndarray) -> np.ndarray:
+        h = rows[:, None] + steps
+        h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return np.searchsorted(below, (h >> np.uint64(11)) / 2.0**53, side="right").astype(np.float64)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            maps, gaps = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("map", "g"))
+            rows = batch.column("row").to_numpy().view(np.uint64)
+            for name in set(maps):
+                own = np.flatnonzero(maps == name)
+                total = totals.setdefault(name, np.zeros((2, replicates)))
+                for at in range(0, len(own), DRAWN_TOGETHER):
+                    part = own[at : at + DRAWN_TOGETHER]
+                    total += np.stack([gaps[part], np.ones(len(part))]) @ draws(rows[part])
+        for name, (gap, drawn) in totals.items():
+            yield pa.record_batch({"map": pa.array([name] * replicates, pa.string()), "b": np.arange(replicates), "gap": gap, "drawn": drawn})
+
+    return summed
 
 
 def paired_bootstrap(
@@ -112,18 +135,15 @@ def paired_bootstrap(
     seed: int = 42,
     min_rows: int = 20,
     level: float = 0.95,
-    blocks: int = 1024,
 ) -> DataFrame:
     """Per map with at least ``min_rows`` pairs: ``mean_diff`` (exact), the
     bootstrap interval of the mean gap and ``p_value`` = share of resample
     means at or below 0.
 
-    Rows are first summed into ``blocks`` hash-assigned micro-blocks per map
-    (one pass, partial aggregation).  Each replicate gives every block a
-    Poisson(1) weight drawn from a hash of (seed, map, block, replicate), and
-    the resample mean is ``sum(w * block_sum) / sum(w * block_count)``.  The
-    work is O(rows + replicates x blocks) whatever the row count; a map with
-    fewer rows than blocks is resampled row by row.
+    Every row gets its own Poisson(1) weight in each replicate.  A task adds
+    up its rows, so the shuffle carries one pair of sums per task, map and
+    replicate, however many rows there are.  Rows of the same contest are
+    drawn together.
     """
     counted = pairs.groupBy("map").agg(
         F.count(F.lit(1)).alias("test_count"),
@@ -133,13 +153,9 @@ def paired_bootstrap(
     )
     eligible = counted.where(F.col("test_count") >= min_rows)
     rows = pairs.join(eligible.select("map"), "map", "left_semi")
-    block = F.pmod(F.xxhash64(F.lit(seed), F.col("match_id"), F.col("map_number")), F.lit(blocks))
-    sums = rows.groupBy("map", block.alias("block")).agg(F.sum("g").alias("s"), F.count(F.lit(1)).alias("c"))
-    draws = sums.select("map", "block", "s", "c", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    h = F.xxhash64(F.lit(seed), F.col("map"), F.col("block"), F.col("b"))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    draws = draws.withColumn("w", _poisson1(u))
-    means = draws.groupBy("map", "b").agg((F.sum(F.col("w") * F.col("s")) / F.sum(F.col("w") * F.col("c"))).alias("m"))
+    keyed = rows.select("map", "g", F.xxhash64(F.lit(seed), F.col("map"), F.col("match_id"), F.col("map_number")).alias("row"))
+    sums = keyed.mapInArrow(_resampled_sums(replicates), "map string, b long, gap double, drawn double")
+    means = sums.groupBy("map", "b").agg((F.sum("gap") / F.nullif(F.sum("drawn"), F.lit(0.0))).alias("m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     stats = means.where(F.col("m").isNotNull()).groupBy("map").agg(
         F.percentile("m", lo).alias("ci_low"),
