@@ -101,28 +101,49 @@ def _split_metrics(scored: DataFrame, groups=("split_row",)) -> DataFrame:
     return metrics.full_metrics(rows, list(groups))
 
 
+FOREST_SHAPES = [
+    dict(maxDepth=3, minInstancesPerNode=50),
+    dict(maxDepth=4, minInstancesPerNode=100),
+    dict(maxDepth=5, minInstancesPerNode=50),
+]
+
+
 def train_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
-    """Random forest on train rows; labelled rows and AUC per split."""
+    """Random forest on train rows; labelled rows and AUC per split.
+
+    Depth and leaf size are those with the lowest Brier score on validation rows.
+    """
     ft, train = _splits(spark, data_dir)
     pre = ops.Preprocessor.fit(train)
-    model = ops.fit_pipeline(train, pre, ops.RandomForestClassifier(numTrees=trees, maxDepth=6, seed=SEED))
-    m = _split_metrics(ops.positive_probability(model, ft))
-    return m.select(F.col("split_row").alias("split"), "n", "roc_auc")
+
+    def scored(shape: dict) -> tuple[float, DataFrame]:
+        model = ops.fit_pipeline(train, pre, ops.RandomForestClassifier(numTrees=trees, seed=SEED, **shape))
+        rows = _split_metrics(ops.positive_probability(model, ft)).select(F.col("split_row").alias("split"), "n", "roc_auc", "brier").toArrow()
+        brier = dict(zip(rows.column("split").to_pylist(), rows.column("brier").to_pylist()))
+        return brier.get("val", 1.0), spark.createDataFrame(rows.drop_columns("brier"))
+
+    return min(map(scored, FOREST_SHAPES), key=lambda found: found[0])[1]
 
 
 BOOSTED_PRESETS = {
-    "depthwise": dict(maxIter=30, maxDepth=4, stepSize=0.1, subsamplingRate=0.8),
-    "leafwise": dict(maxIter=30, maxDepth=5, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=20),
+    "depthwise": dict(maxIter=100, maxDepth=2, stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=50),
+    "leafwise": dict(maxIter=100, maxDepth=5, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=100),
 }
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees in two presets; n, AUC and Brier per split."""
+    """Gradient-boosted trees in two presets; n, AUC and Brier per split.
+
+    Trees are fitted on train rows and added until the error on validation
+    rows rises.
+    """
     ft, train = _splits(spark, data_dir)
     pre = ops.Preprocessor.fit(train)
+    seen = ft.where(F.col("split_row").isin("train", "val")).withColumn("held_out", F.col("split_row") == "val")
     out = None
     for name, params in BOOSTED_PRESETS.items():
-        model = ops.fit_pipeline(train, pre, ops.GBTClassifier(seed=SEED, **params))
+        trees = ops.GBTClassifier(seed=SEED, validationIndicatorCol="held_out", validationTol=0.0, **params)
+        model = ops.fit_pipeline(seen, pre, trees)
         m = _split_metrics(ops.positive_probability(model, ft)).select(
             F.lit(name).alias("preset"), F.col("split_row").alias("split"), "n", "roc_auc", "brier"
         )

@@ -49,3 +49,16 @@ def test_row_scores_do_not_depend_on_batch(spark, sf_small):
     whole = {(r.match_id, r.map_number): r.p for r in ops.positive_probability(model, test).collect()}
     part = {(r.match_id, r.map_number): r.p for r in ops.positive_probability(model, test.limit(7)).collect()}
     assert all(abs(whole[k] - v) < 1e-12 for k, v in part.items())
+
+
+def test_tree_models_predict_better_than_chance(spark, sf_mid):
+    forest = {r.split: r for r in plans.train_forest(spark, sf_mid).collect()}
+    assert forest["test"].roc_auc >= 0.55
+    tests = {r.preset: r for r in plans.train_boosted_trees(spark, sf_mid).where("split = 'test'").collect()}
+    assert set(tests) == {"depthwise", "leafwise"}
+    assert all(r.roc_auc >= 0.55 and r.brier < 0.25 for r in tests.values())
+
+
+def test_tree_models_on_odd_rows(spark, odd_dir):
+    assert {r.split for r in plans.train_forest(spark, odd_dir, trees=5).collect()} >= {"train"}
+    assert plans.train_boosted_trees(spark, odd_dir).count() >= 2
