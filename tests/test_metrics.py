@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from mapduel.operators import metrics
@@ -140,3 +141,21 @@ def test_score_to_probability_falls_back_in_order(spark):
     assert got[0] == 0.7 and got[1] == 0.5
     assert got[2] == EPS and got[3] == 1.0 - EPS and got[4] == 1.0 - EPS
     assert got[5] is None
+
+
+def test_platt_on_separable_and_constant_scores(spark):
+    """Smoothed targets give a minimum even where scores separate the classes."""
+    rows = [("apart", 40.0 * (i - 9.5), float(i > 9)) for i in range(20)] + [("same", 3.0, float(i % 4 == 0)) for i in range(20)]
+    fits = {r.model: r for r in fit_platt(spark.createDataFrame(rows, "model string, s double, y double"), ["model"]).collect()}
+    for model, positives in (("apart", 10), ("same", 5)):
+        cal, own = fits[model], [r for r in rows if r[0] == model]
+        targets = [(positives + 1) / (positives + 2) if y else 1 / (len(own) - positives + 2) for _, _, y in own]
+        fitted = [1 / (1 + math.exp(cal.a * s + cal.b)) for _, s, _ in own]
+        assert abs(sum(t - q for t, q in zip(targets, fitted))) < 1e-6
+        assert abs(sum((t - q) * s for (_, s, _), t, q in zip(own, targets, fitted))) < 1e-4
+
+
+def test_platt_reports_a_fit_that_did_not_converge(spark):
+    df = spark.createDataFrame([("m", float(i), float(i % 3 == 0)) for i in range(12)], "model string, s double, y double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_platt(df, ["model"], max_iter=1)
