@@ -5,8 +5,9 @@ tokens and neighbouring pairs are hashed into a fixed number of buckets.  Two
 multinomials over the buckets are counted: one over trusted texts, one over
 the whole corpus.  A text's score is the mean log ratio of the two over its
 n-grams, so long and short texts compare, and every text is kept or dropped by
-the same threshold.  Everything runs as column expressions; no row leaves its
-partition for scoring.
+the same threshold.  A few insults vanish in the mean of a long text, so the
+lowest-scoring run of tokens is judged as well.  Everything runs as column
+expressions; no row leaves its partition for scoring.
 """
 
 from __future__ import annotations
@@ -16,15 +17,20 @@ from pyspark.sql import functions as F
 
 from mapduel.llm.expressions import SPACES, let, words_of
 
-# Few enough that the table of ratios (4 bytes each) can travel with a row.
-BUCKETS = 10_007
+# Half for tokens, half for pairs: enough that a telling word seldom shares its
+# bucket with a common n-gram. The table of ratios takes 4 bytes for each.
+BUCKETS = 2**20
 # A word or a run of punctuation.
 TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
 # Added to the count a bucket has and to the count it is expected to have, so
 # that rare n-grams say nothing.
-PSEUDO_COUNT = 20.0
+PSEUDO_COUNT = 5.0
 # Mean log ratio per n-gram below which a text is dropped.
 THRESHOLD = -0.25
+# Neighbouring tokens judged together, and the mean log ratio per token below
+# which they have the text dropped. About one in a hundred good texts is lost.
+WINDOW = 20
+WINDOW_THRESHOLD = -0.17
 # Trusted documents that the target multinomial is counted over, at most.
 TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 10
@@ -32,12 +38,13 @@ MAX_REPEATED_PERCENT = 20
 
 
 def ngram_buckets(text: Column) -> Column:
-    """Buckets of every token and every pair of neighbouring tokens."""
+    """Buckets of every token, then of every pair of neighbouring tokens."""
+    half = BUCKETS // 2
     return let(
         F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)),
         lambda tokens: F.concat(
-            F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(BUCKETS))),
-            F.transform(tokens, lambda t, i: F.pmod(F.hash(t, F.get(tokens, i + 1)), F.lit(BUCKETS))),
+            F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(half))),
+            F.transform(tokens, lambda t, i: half + F.pmod(F.hash(t, F.get(tokens, i + 1)), F.lit(half))),
         ),
     )
 
@@ -74,6 +81,23 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
     )
 
 
+def lowest_window(ratios: Column) -> Column:
+    """Lowest mean of ``WINDOW`` neighbouring ratios in the first half of an array, which is that of the tokens.
+
+    Places that a shorter text lacks count as 0.
+    """
+
+    def step(state: Column, i: Column) -> Column:
+        return F.struct(
+            (state["sum"] + F.get(ratios, i) - F.coalesce(F.get(ratios, i - WINDOW), F.lit(0.0))).alias("sum"),
+            F.least(state["least"], F.when(i >= WINDOW, state["sum"])).alias("least"),
+        )
+
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
+    places = F.sequence(F.lit(0), (F.size(ratios) / 2).cast("int") - 1)
+    return F.aggregate(places, start, step, lambda state: F.least(state["least"], state["sum"]) / WINDOW)
+
+
 def repeated_words(words: Column, width: int = 5) -> Column:
     """Words that lie in a ``width``-word window found at least twice in the text."""
 
@@ -110,10 +134,11 @@ def with_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", thresho
     body = F.coalesce(F.col(text), F.lit(""))
     table = F.col("_ratios")
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    score = let(
-        ngram_buckets(F.col(text)),
-        lambda grams: F.when(F.size(grams) == 0, F.lit(0.0)).otherwise(
-            F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.coalesce(F.get(table, g), F.lit(0.0))) / F.size(grams)
+    # The table is named once: named twice, it would be copied into every row.
+    scores = let(
+        F.transform(ngram_buckets(F.col(text)), lambda g: F.coalesce(F.get(table, g).cast("double"), F.lit(0.0))),
+        lambda found: F.when(F.size(found) == 0, F.struct(F.lit(0.0).alias("mean"), F.lit(0.0).alias("lowest"))).otherwise(
+            F.struct((F.aggregate(found, F.lit(0.0), lambda a, x: a + x) / F.size(found)).alias("mean"), lowest_window(found).alias("lowest"))
         ),
     )
     measured = let(
@@ -128,7 +153,7 @@ def with_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", thresho
         measured.alias("words"),
         F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        score.alias("score"),
+        scores.alias("scores"),
     )
 
     def judged(q: Column) -> Column:
@@ -136,7 +161,7 @@ def with_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", thresho
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
         return F.struct(
             n.alias("n_words"), q["words"]["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
-            repeated.alias("n_repeat_words"), failed.alias("base_failed"), (~failed & (q["score"] >= threshold)).alias("kept"), q["score"].alias("score"),
+            repeated.alias("n_repeat_words"), failed.alias("base_failed"), (~failed & (q["scores"]["mean"] >= threshold) & (q["scores"]["lowest"] >= WINDOW_THRESHOLD)).alias("kept"), q["scores"]["mean"].alias("score"),
         )
 
     # A subquery may not stand inside an array function, so it becomes a column

@@ -34,6 +34,16 @@ def test_measures_and_verdict(spark, make_docs, prose):
     assert all(rows[i].kept for i in range(30)) and not any(rows[i].kept for i in range(30, 65))
 
 
+def test_a_few_insults_in_normal_prose_are_noticed(spark, make_docs, prose):
+    # The insulting word is made up for the test.
+    clean = [prose(i, 300) for i in range(80)]
+    rude = [f"{prose(i, 150)} you snorgle, snorgle and snorgle {prose(200 + i, 150)}" for i in range(80, 160)]
+    labels = spark.createDataFrame([(i, 1, int(i >= 80)) for i in range(160)], "doc_id long, quality int, toxic int")
+    rows = quality_ratio.quality_report(make_docs(clean + rude), labels).collect()
+    assert all(r.score > quality_ratio.THRESHOLD for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(80))
+
+
 def test_no_labels_and_no_documents(spark, make_docs, prose):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_ratio.quality_report(make_docs([prose(1, 50)]), none).first().kept
