@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from mapduel.llm import line_templates, quality_ratio
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,3 +62,18 @@ def test_recurring_templates_go_and_copies_stay(spark, make_docs, prose):
     assert rows[0].text == texts[0] and rows[3].text == f"{prose(3, 30)}\n{prose(53, 30)}"
     assert [r.text for r in rows[6:]] == texts[6:]
     assert line_templates.without_recurring_lines(make_docs([])).count() == 0
+
+
+def test_a_line_shared_by_unlike_texts_goes_whatever_its_hash(spark, make_docs, prose):
+    names = spark.createDataFrame([(f"This page was kept by the {a}{b} service of the town",) for a in "abcdefgh" for b in "abcdefgh"], "line string")
+    notice = names.orderBy(F.xxhash64("line")).first().line
+    texts = [f"{notice}\n{prose(i, 30)}\n" for i in range(9)]
+    rows = line_templates.without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()
+    assert [r.n_dropped_lines for r in rows] == [0] + [1] * 8
+
+
+def test_near_copies_count_as_one_document(spark, make_docs, prose):
+    first, second = (prose(i, 100).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(2))
+    texts = [f"{first} {edit}\n{second} {edit}" for edit in ("one", "two", "three", "four", "five", "six")]
+    rows = line_templates.without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts
