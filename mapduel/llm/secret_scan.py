@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, deque
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ SENSITIVE = {
 }
 PLACEHOLDERS = re.compile(r"(?i)^(?:change.?me|example|sample|dummy|placeholder|your.*|none|null|true|false|x+|\*+|\.+|\$\{.*|<.*>|%.*%)$")
 THRESHOLD = 0.6
-# Characters of the longest credentials, private keys; longer values are texts, files or images.
-LONGEST = 8192
+# Leading characters by which placeholders are told; longer than any fixed one.
+HEAD = 16
 
 
 def name_score(name: str) -> float:
@@ -55,41 +56,74 @@ def name_score(name: str) -> float:
     return 1 - doubt
 
 
-def literal_score(value: str) -> float:
+@dataclass(eq=False, slots=True)
+class Value:
+    """A literal, or a sum that refers to its parts, with what is needed to score it."""
+
+    parts: tuple[Value, ...]
+    span: tuple[int, int] | None
+    size: int
+    counts: Counter[str]
+    head: str
+    last: str
+
+
+def literal(text: str, start: int, end: int) -> Value:
+    return Value((), (start, end), end - start, Counter(text[start:end]), text[start : min(end, start + HEAD)], text[end - 1])
+
+
+def joined(parts: list[Value]) -> Value:
+    """The sum of one or more values; its cost doesn't grow with their length."""
+    if len(parts) == 1:
+        return parts[0]
+    counts: Counter[str] = Counter()
+    for part in parts:
+        counts.update(part.counts)
+    return Value(tuple(parts), None, sum(p.size for p in parts), counts, "".join(p.head for p in parts)[:HEAD], parts[-1].last)
+
+
+def value_score(value: Value) -> float:
     """0 to 1: long, varied strings without spaces look like credentials."""
-    if len(value) < 8 or any(c.isspace() for c in value) or PLACEHOLDERS.match(value):
+    if value.size < 8 or any(c.isspace() for c in value.counts):
+        return 0.0
+    # All characters that a longer value has stand for its middle.
+    sample = value.head if value.size <= HEAD else value.head + "".join(value.counts) + value.last
+    if PLACEHOLDERS.match(sample):
         return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    bits = -sum(n / value.size * math.log2(n / value.size) for n in value.counts.values())
     return min(1.0, bits / 2.5)
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a target with a sensitive name.
 
-    Names are read in text order; a name holds the literals last assigned to
-    it.  A value joined from several literals is scored as a whole and all its
+    Names are read in text order; a name holds the value last assigned to it.
+    A value joined from several literals is scored as a whole and all its
     literals are reported.
     """
-    known: dict[str, tuple[tuple[int, int], ...]] = {}
-    found = set()
+    known: dict[str, Value | None] = {}
+    reported: set[Value] = set()
     for match in ASSIGNMENT.finditer(text):
-        pieces: list[tuple[int, int]] = []
+        parts: list[Value | None] = []
         for operand in OPERANDS.finditer(text, *match.span(2)):
             start, end = operand.span()
             if text[start] in "\"'":
-                pieces.append((start + 1, end - 1))
+                if end - start > 2:
+                    parts.append(literal(text, start + 1, end - 1))
             elif operand[0] in known:
-                pieces.extend(known[operand[0]])
+                parts.append(known[operand[0]])
             elif match.span(2) == (start, end):
-                pieces.append((start, end))  # an unquoted configuration value
-        pieces = [(a, b) for a, b in dict.fromkeys(pieces) if b > a]
-        if sum(b - a for a, b in pieces) > LONGEST:
-            pieces = []
-        value_score = literal_score("".join(text[a:b] for a, b in pieces))
-        known[match[1]] = tuple(pieces)
-        if value_score and name_score(match[1]) * value_score >= THRESHOLD:
-            found.update(pieces)
-    return sorted(found)
+                parts.append(literal(text, start, end))  # an unquoted configuration value
+        held = [part for part in dict.fromkeys(parts) if part]
+        value = known[match[1]] = joined(held) if held else None
+        if value and (named := name_score(match[1])) >= THRESHOLD and named * value_score(value) >= THRESHOLD:
+            # Parts that were reported before are not followed again.
+            waiting = [value]
+            while waiting:
+                if (part := waiting.pop()) not in reported:
+                    reported.add(part)
+                    waiting.extend(part.parts)
+    return sorted({part.span for part in reported if part.span})
 
 
 def secrets_in(text: str) -> list[tuple[str, int, int]]:
