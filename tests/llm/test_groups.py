@@ -89,3 +89,10 @@ def test_sequences_keep_sources_and_copies_apart(spark):
         texts = [size[i][1] for *_, i in held]
         assert end <= 100 and len(set(sources)) == len(sources) and len(set(texts)) == len(texts)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, prose):
+    rows = [(10 * i + k, f"{prose(i, 80)} edited{k}", f"s{k}", 20) for i in range(5) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens long")
+    packed = pack_documents(docs, capacity=100).collect()
+    assert len({(r.sequence_id, r.doc_id // 10) for r in packed}) == len(packed) == 20
