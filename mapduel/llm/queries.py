@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapduel.llm import bpe, disclosure, language_model, line_templates, packing, quality_ratio, secret_scan, shingle_join, token_counts, vector_links, window_packing
+from mapduel.llm import bpe, disclosure, language_model, line_templates, packing, phrases, quality_ratio, secret_scan, shingle_join, token_counts, vector_links, window_packing
 from mapduel.sources.tables import table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -69,3 +69,8 @@ def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each ended by id 0, in sequences of 1024 tokens without padding."""
     return window_packing.pack_windows(table(spark, data_dir, "documents"), bpe.vocabulary_path(VOCABULARY))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2000 collocations of every language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
