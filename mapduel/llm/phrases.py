@@ -1,20 +1,20 @@
 """Collocations: phrases whose words meet far more often than chance would have it.
 
 Counting every phrase of up to five words takes a suffix tree of the corpus.  It
-is built the way that lets trees outgrow memory.  Word prefixes are grouped so
-that the suffixes starting with them fit a memory budget; a prefix that is too
-frequent for it is extended by a word and counted again.  Each group then builds
-its own subtree, truncated to five words, and the count of a phrase is the total
-of the leaves below it.
-
-A phrase is never more frequent than its words, so suffixes end before the first
-word that is too rare.  Which words those are is kept in a bitmap of fixed size;
-a rare word that it lets through costs room and changes no count.
+is built the way that lets trees outgrow memory.  Word prefixes are counted by
+growing length and grouped so that the suffixes starting with them fit a memory
+budget; a prefix that is too frequent for it is extended by a word.  Each group
+then builds its own subtree, truncated to five words, and the count of a phrase
+is the total of the leaves below it.
+
+A phrase is never more frequent than its parts, so suffixes end where a prefix or
+a part of it is known to be too rare.  Counts of prefixes are kept by hash in
+tables of bounded size; a rare prefix that they let through costs room and
+changes no result.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -32,8 +32,10 @@ LONGEST = 5
 BUDGET = 1_000_000
 # Text worked on at a time, in bytes.
 CHUNK = 2**22
-# Bits of the map of frequent words.
-BITMAP = 2**24
+# Words in the prefixes that are counted to leave out rare ones.
+COUNTED = 3
+# Hash buckets for the counts of prefixes: one for so many words of text, within bounds.
+WORDS_A_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 8, 2**16, 2**27
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE, STOP = 0x20, 0x2E
@@ -87,52 +89,61 @@ def counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class Prefixes:
-    """Which words are frequent, and which group a suffix belongs to."""
-
-    def __init__(self, frequent: np.ndarray, slots: int):
-        self.frequent, self.slots = frequent, np.uint64(slots)
-        self.heavy: list[np.ndarray] = []  # by words in the prefix: sorted slots over the budget
+    """Which prefixes are frequent, and which group a suffix belongs to."""
+
+    def __init__(self, buckets: int, slots: int):
+        self.buckets, self.slots = np.uint64(buckets), slots
+        self.frequent: list[np.ndarray] = []  # by words in the prefix: a bit for each bucket
+        self.heavy: list[np.ndarray] = []  # and the slots that are over the budget
+
+    def learn(self, counts: pa.Table, budget: int) -> None:
+        """Take in the counts of prefixes one word longer: ``at, bits, n`` for each 64 buckets."""
+        at = counts["at"].to_numpy()
+        bits, load = np.zeros(int(self.buckets) // 64, np.uint64), np.zeros(self.slots)
+        bits[at] = counts["bits"].to_numpy().view(np.uint64)
+        np.add.at(load, at % self.slots, counts["n"].to_numpy())
+        self.frequent.append(bits)
+        self.heavy.append(load > budget)
+
+    def hashed_words(self, lang: str, words: pa.DictionaryArray) -> np.ndarray:
+        start = crc32(lang.encode() + b"\0")
+        return np.array([crc32(w.encode(), start) for w in words.dictionary.to_pylist()], np.uint64)
 
-    def suffixes(self, lang: str, words: pa.DictionaryArray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct suffixes of two frequent words or more, as places of their words in the dictionary.
+    def reach(self, hashes: np.ndarray, pieces: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """From each word on, how many words may be a frequent phrase, and their hash at ``longest`` words.
 
-        A row ends in -1 where the suffix does.  Also how often each occurs, and
-        the hash of every word in the dictionary.
+        Prefixes of lengths that are not counted yet pass if their two parts do.
         """
-        start = crc32(lang.encode() + b"\0")
-        hashes = np.array([crc32(w.encode(), start) for w in words.dictionary.to_pylist()], np.uint64)
-        bits = hashes % np.uint64(BITMAP)
-        frequent = (self.frequent[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
-        codes = words.indices.to_numpy()
-        codes = np.where(frequent[codes], codes, -1)
-        table, going = [codes], codes >= 0
-        for k in range(1, LONGEST):
-            following = np.full(len(codes), -1, codes.dtype)
-            following[:-k] = np.where(pieces[k:] == pieces[:-k], codes[k:], -1)
-            going = going & (following >= 0)
-            table.append(np.where(going, following, -1))
-        kept = table[1] >= 0
-        names = [str(k) for k in range(LONGEST)]
-        found = pa.table({n: c[kept] for n, c in zip(names, table)}).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        return np.column_stack([found[n].to_numpy() for n in names]), found["count_all"].to_numpy(), hashes
-
-    def groups(self, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words in the shortest prefix that fits the budget, and its slot.
-
-        A suffix that ends before its prefix fits counts as one word longer.
+        count = len(hashes)
+        prefix, going, length = np.zeros(count, np.uint64), np.ones(count, bool), np.zeros(count, np.int64)
+        for k in range(longest):
+            prefix = prefix[: count - k] * FACTOR + hashes[k:]
+            going = (going[:-1] & going[1:] & (pieces[k:] == pieces[: count - k])) if k else going
+            if k < len(self.frequent):
+                bucket = prefix % self.buckets
+                going = going & (self.frequent[k][bucket >> np.uint64(6)] >> (bucket & np.uint64(63)) & np.uint64(1)).astype(bool)
+            length[: len(going)][going] = k + 1
+            if not len(going):
+                break
+        return length, prefix
+
+    def groups(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The group of each suffix: the slot of its shortest prefix that fits the budget, and that prefix's length.
+
+        ``places`` holds the words of each suffix, ended by -1.  A suffix that
+        ends before its prefix fits counts as one word longer.
         """
-        depth, slot = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        depth, slot = np.ones(len(places), np.int64), np.zeros(len(places), np.int64)
         prefix, searching = np.zeros(len(places), np.uint64), np.ones(len(places), bool)
         for k in range(LONGEST):
             searching &= places[:, k] >= 0
             prefix[searching] = prefix[searching] * FACTOR + hashes[places[searching, k]]
-            slot[searching] = prefix[searching] % self.slots
-            depth[searching] = k + 1
+            slot[searching] = (prefix[searching] % self.buckets >> np.uint64(6)).astype(np.int64) % self.slots
             if k == len(self.heavy):
-                return depth, slot
-            searching &= np.isin(slot, self.heavy[k])
+                break
+            searching &= self.heavy[k][slot]
             depth[searching] += 1
-        return depth, slot
+        return depth * self.slots + slot
 
 
 def subtree(rows: pa.Table, slots: int, least: int) -> pa.Table:
@@ -158,44 +169,43 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int, budget: int) ->
     ``docs`` holds ``lang, text`` and ``words`` the counts of their words.
     """
     context = docs.sparkSession.sparkContext
-    hashed = words.where(F.col("n") >= least).withColumn("hash", F.crc32(F.concat("lang", F.lit("\0"), "phrase").cast("binary")))
-    bit = F.col("hash") % BITMAP
-    bitmap = hashed.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash % {BITMAP} % 64 as int))")).alias("bits")).toArrow()
-    frequent = np.zeros(BITMAP // 64, np.uint64)
-    frequent[bitmap["at"].to_numpy()] = bitmap["bits"].to_numpy().view(np.uint64)
-
-    total = hashed.agg(F.sum("n")).first()[0] or 0
-    slots = math.ceil(4 * total / budget) + 1
-    prefixes = Prefixes(frequent, slots)
-
-    def loads(batches):
-        """Suffixes under each prefix whose shorter prefixes are all over the budget."""
-        depth = len(known.value.heavy) + 1
+    total = words.agg(F.sum("n")).first()[0] or 0
+    buckets = min(MOST_BUCKETS, max(FEWEST_BUCKETS, 1 << (total // WORDS_A_BUCKET).bit_length()))
+    prefixes = Prefixes(buckets, min(buckets // 64, 4 * total // budget + 1))
+
+    def counted_prefixes(batches):
+        longest = len(known.value.frequent) + 1
         for lang, found, pieces in by_language(batches):
-            places, counts, hashes = known.value.suffixes(lang, found, pieces)
-            reached, slot = known.value.groups(places, hashes)
-            here = (reached == depth) & (places[:, depth - 1] >= 0)
-            yield pa.record_batch({"slot": slot[here], "n": counts[here]})
-
-    measured = hashed.select((F.col("hash") % slots).alias("slot"), "n")
-    while len(prefixes.heavy) < LONGEST:
-        # at most one slot for each budget's worth of suffixes
-        heavy = measured.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > budget).select("slot").toArrow()["slot"].to_numpy()
-        if not len(heavy):
-            break
-        prefixes.heavy.append(np.sort(heavy))
+            length, prefix = known.value.reach(known.value.hashed_words(lang, found)[found.indices.to_numpy()], pieces, longest)
+            bucket, n = np.unique(prefix[length[: len(prefix)] == longest] % known.value.buckets, return_counts=True)
+            yield pa.record_batch({"bucket": bucket.astype(np.int64), "n": n})
+
+    counts = words.select((F.crc32(F.concat("lang", F.lit("\0"), "phrase").cast("binary")) % buckets).alias("bucket"), "n")
+    while True:
+        bit = F.when(F.col("n") >= least, F.expr("shiftleft(1L, cast(bucket % 64 as int))")).otherwise(0)
+        summed = counts.groupBy("bucket").agg(F.sum("n").alias("n"))
+        prefixes.learn(summed.groupBy(F.shiftright("bucket", 6).alias("at")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toArrow(), budget)
         known = context.broadcast(prefixes)
-        measured = docs.mapInArrow(loads, "slot long, n long")
-    known = context.broadcast(prefixes)
+        # longer prefixes are only counted where shorter ones are too frequent for a group
+        if len(prefixes.frequent) == LONGEST or len(prefixes.frequent) >= COUNTED and not prefixes.heavy[-1].any():
+            break
+        counts = docs.mapInArrow(counted_prefixes, "bucket long, n long")
 
     def suffixes(batches):
         for lang, found, pieces in by_language(batches):
-            places, counts, hashes = known.value.suffixes(lang, found, pieces)
-            depth, slot = known.value.groups(places, hashes)
-            parts = [found.dictionary.take(pa.array(column, mask=column < 0)) for column in places.T]
-            phrases = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-            yield pa.record_batch({"group": depth * slots + slot, "lang": pa.repeat(lang, len(counts)), "phrase": phrases, "n": counts})
-
+            codes, hashes = found.indices.to_numpy(), known.value.hashed_words(lang, found)
+            length, _ = known.value.reach(hashes[codes], pieces, LONGEST)
+            starts = np.flatnonzero(length > 1)
+            places = {str(k): np.where(length[starts] > k, codes[np.minimum(starts + k, len(codes) - 1)], -1) for k in range(LONGEST)}
+            distinct = pa.table(places).group_by(list(places), use_threads=False).aggregate([([], "count_all")])
+            columns = [distinct[k].to_numpy() for k in places]
+            parts = [found.dictionary.take(pa.array(c, mask=c < 0)) for c in columns]
+            yield pa.record_batch({
+                "group": known.value.groups(np.column_stack(columns), hashes), "lang": pa.repeat(lang, len(distinct)),
+                "phrase": pc.binary_join_element_wise(*parts, " ", null_handling="skip"), "n": distinct["count_all"].to_numpy(),
+            })
+
+    slots = prefixes.slots
     grouped = docs.mapInArrow(suffixes, "group long, lang string, phrase string, n long").groupBy("group")
     nodes = grouped.applyInArrow(lambda rows: subtree(rows, slots, least), "lang string, phrase string, n long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
