@@ -35,7 +35,7 @@ CHUNK = 2**22
 # Words in the prefixes that are counted to leave out rare ones.
 COUNTED = 3
 # Hash buckets for the counts of prefixes: one for so many words of text, within bounds.
-WORDS_A_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 64, 2**16, 2**27
+WORDS_A_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 256, 2**16, 2**27
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE, STOP = 0x20, 0x2E
