@@ -72,11 +72,12 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarra
     return shingles.view(np.uint64)[order], times[order]
 
 
-def prefix_of(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[int, np.ndarray, float]:
+def prefix_of(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[int, np.ndarray, dict, float]:
     """Level and prefix of one set, by the lowest estimated cost of its candidates.
 
-    Also the share of its shingles that are frequent: among near copies, the
-    text that the others were made from has the highest.
+    Also where the prefix ends in the order that all sets share, and the share
+    of shingles that are frequent: among near copies, the text that the others
+    were made from has the highest.
     """
     known, times = frequent
     seen = np.zeros(len(shingles), np.int64)
@@ -91,13 +92,16 @@ def prefix_of(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], per
     # Reading the postings, and verifying at most a k-th of them as candidates.
     cost = [postings[len(shingles) - needed + k - 1] * (1 + len(shingles) / k) for k in levels]
     level = int(np.argmin(cost)) + 1
-    return level, shingles[order[: len(shingles) - needed + level]], float((seen > 0).mean())
+    prefix = order[: len(shingles) - needed + level]
+    # the top bit is turned so that signed numbers keep the order of unsigned ones
+    end = {"seen": int(seen[prefix[-1]]), "token": int(shingles[prefix[-1]]) - 2**63}
+    return level, shingles[prefix], end, float((seen > 0).mean())
 
 
 def shingle_profiles(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """Per row: set size, class of equal sets, prefix, level and min-hash bands."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, width))
-    shape = "n long, class long, level int, typical double, prefix array<long>, bands array<long>"
+    shape = "n long, class long, level int, typical double, prefix array<long>, prefix_end struct<seen: long, token: long>, bands array<long>"
 
     @F.arrow_udf(shape)
     def profile(texts: pa.Array) -> pa.Array:
@@ -105,15 +109,15 @@ def shingle_profiles(docs: DataFrame, doc_id: str, text: str, width: int, percen
         for t in texts:
             found = shingle_set(t.as_py(), width)
             if not len(found):
-                rows.append({"n": 0, "class": None, "level": 0, "typical": 0.0, "prefix": [], "bands": []})
+                rows.append({"n": 0, "class": None, "level": 0, "typical": 0.0, "prefix": [], "prefix_end": None, "bands": []})
                 continue
-            level, prefix, typical = prefix_of(found, frequent.value, percent)
+            level, prefix, end, typical = prefix_of(found, frequent.value, percent)
             least = np.array([(found * p).min() for p in PERMUTATIONS])
             bands = least[::2] * FACTOR + least[1::2] + np.arange(BANDS, dtype=np.uint64)
             name = np.array([xxhash.xxh3_64_intdigest(found.tobytes())], np.uint64).view(np.int64)[0]
-            rows.append({"n": len(found), "class": int(name), "level": level, "typical": typical, "prefix": prefix.view(np.int64), "bands": bands.view(np.int64)})
+            rows.append({"n": len(found), "class": int(name), "level": level, "typical": typical, "prefix": prefix.view(np.int64), "prefix_end": end, "bands": bands.view(np.int64)})
         long = pa.int64()
-        return pa.array(rows, pa.struct([("n", long), ("class", long), ("level", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(long)), ("bands", pa.list_(long))]))
+        return pa.array(rows, pa.struct([("n", long), ("class", long), ("level", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(long)), ("prefix_end", pa.struct([("seen", long), ("token", long)])), ("bands", pa.list_(long))]))
 
     return docs.select(F.col(doc_id).alias("id"), row_key(doc_id, text).alias("row"), profile(text).alias("p")).select("id", "row", "p.*")
 
@@ -146,18 +150,19 @@ def leader_pairs(classes: DataFrame) -> DataFrame:
 def prefix_pairs(classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different components that share enough of their prefixes.
 
-    A shingle that only one component has cannot be shared with another, so
-    the others bound what a class may share.  That rules out pairs of near
-    copies whose own edits keep them apart, however many copies there are.
+    Whatever two sets share up to the end of the prefix that ends first lies in
+    both prefixes.  Shingles there that no other component's prefix has cannot be
+    shared, so that class's others bound what the two may share.  That rules out
+    pairs of near copies whose own edits keep them apart.
     """
     placed = classes.join(components, F.col("class") == F.col("node"), "left").select(
-        "class", "n", "level", "prefix", F.coalesce("component", "class").alias("component")
+        "class", "n", "level", "prefix", "prefix_end", F.coalesce("component", "class").alias("component")
     )
     tokens = placed.select("component", F.explode("prefix").alias("token"))
     contested = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    postings = placed.select("class", "n", "level", "component", F.size("prefix").alias("width"), F.explode("prefix").alias("token")).join(contested, "token")
+    postings = placed.select("class", "n", "level", "prefix_end", "component", F.size("prefix").alias("width"), F.explode("prefix").alias("token")).join(contested, "token")
     most = F.col("n") - F.col("width") + F.count("*").over(Window.partitionBy("class"))
-    shared = materialize(postings.withColumn("most", most).where(100 * F.col("most") >= percent * F.col("n")).drop("width"), "postings")
+    shared = materialize(postings.withColumn("most", most).drop("width"), "postings")
     # The largest component of a posting list is only compared with the others.
     largest = (
         shared.groupBy("token", "component").agg(F.count("*").alias("members"))
@@ -168,7 +173,7 @@ def prefix_pairs(classes: DataFrame, components: DataFrame, percent: int) -> Dat
         (F.col("l.component") != F.col("r.component"))
         & ((F.col("r.component") == F.col("l.main")) | (F.col("l.class") < F.col("r.class")))
         & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-        & ((100 + percent) * F.least("l.most", "r.most") >= percent * (F.col("l.n") + F.col("r.n")))
+        & ((100 + percent) * F.when(F.col("l.prefix_end") <= F.col("r.prefix_end"), F.col("l.most")).otherwise(F.col("r.most")) >= percent * (F.col("l.n") + F.col("r.n")))
     )
     return (
         pairs.select(F.least("l.class", "r.class").alias("a"), F.greatest("l.class", "r.class").alias("b"), F.least("l.level", "r.level").alias("needed"))
@@ -191,7 +196,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     profiles = materialize(shingle_profiles(docs, doc_id, text, width, percent), "shingle-profiles")
     classes = materialize(
         profiles.where("n > 0").groupBy("class").agg(
-            F.min(F.struct("id", "row")).alias("first"), *(F.first(c).alias(c) for c in ("n", "level", "typical", "prefix", "bands"))
+            F.min(F.struct("id", "row")).alias("first"), *(F.first(c).alias(c) for c in ("n", "level", "typical", "prefix", "prefix_end", "bands"))
         ),
         "shingle-classes",
     )

@@ -55,6 +55,14 @@ def test_near_copies_match_brute_force(spark, make_docs, prose):
     assert similar_documents(make_docs([])).count() == 0
 
 
+def test_copies_with_own_endings_stay_with_their_source(spark, make_docs, prose):
+    """Every copy has a similarity of exactly 0.85 to the first text and less to the others."""
+    source = prose(4, 88)
+    texts = [source] + [source + "".join(f" own{i}x{k}" for k in range(15)) for i in range(2000)]
+    rows = similar_documents(make_docs(texts), width=4, percent=85).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 12))
