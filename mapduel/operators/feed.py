@@ -19,6 +19,11 @@ from mapduel.operators.names import normalize_names
 
 FINISHED_STATUSES = ("finished", "completed", "ended")
 
+# Document fields in the order that tells tied deliveries apart.
+DOCUMENT_COLUMNS = (
+    "match_maps", "games", "slug", "status", "tier_rank", "start_date", "discipline_id", "team1", "team2", "series", "tournament", "player_ids",
+)
+
 # Document fields that flattening reads, and those the admission rules add.
 FLATTEN_COLUMNS = ("start_date", "team1", "team2", "match_maps", "games")
 INGEST_COLUMNS = FLATTEN_COLUMNS + ("discipline_id", "series", "tournament")
@@ -55,45 +60,35 @@ CONTEST_SCHEMA = (
 )
 
 
-def _completeness(feed: DataFrame) -> list[Column]:
-    """Tie-breakers between deliveries with equal fetch keys: the fuller
-    document first (fewer null fields, more veto entries, then more games),
-    then a hash of the content, so the choice never depends on row order."""
-    nulls = sum((F.col(c).isNull().cast("int") for c in feed.columns), F.lit(0))
-    keys = [nulls.alias("nulls")]
-    for arr in ("match_maps", "games"):
-        if arr in feed.columns:
-            keys.append((-F.coalesce(F.size(arr), F.lit(-1))).alias(arr))
-    keys.append(F.xxhash64(*[F.col(c) for c in feed.columns]).alias("content"))
-    return keys
+def _fullest(feed: DataFrame) -> list[Column]:
+    """What decides between deliveries of a match with equal fetch keys.
 
+    More veto entries, then more games, then the greater content, column by
+    column.  All columns are compared, whichever a job needs, so every job keeps
+    the same delivery.
+    """
+    sizes = [F.coalesce(F.greatest(F.size(c), F.lit(0)), F.lit(0)).alias(f"n_{c}") for c in ("match_maps", "games") if c in feed.columns]
+    return sizes + [F.col(c) for c in DOCUMENT_COLUMNS if c in feed.columns]
 
-def _project(feed: DataFrame, columns) -> DataFrame:
-    if columns is None:
-        return feed
-    wanted = ["id", "fetched_at", "fetched_for"] + [c for c in columns if c not in ("id", "fetched_at", "fetched_for")]
-    return feed.select(*wanted)
+
+def _one_per_match(feed: DataFrame, columns, order: list[Column]) -> DataFrame:
+    wanted = feed.columns if columns is None else ["id", "fetched_at", "fetched_for", *columns]
+    best = F.max_by(F.struct(*dict.fromkeys(wanted)), F.struct(*order, *_fullest(feed)))
+    return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
 
 
 def first_delivery(feed: DataFrame, columns=None) -> DataFrame:
     """One document per id: the earliest ``fetched_at``, ties by the smallest
-    ``fetched_for``, then by completeness.  ``columns`` limits the document
-    to what the caller needs, so the scan reads only those columns.  A hash
-    aggregate with partial aggregation: repeated deliveries are reduced
-    before the shuffle."""
-    feed = _project(feed, columns)
-    best = F.min_by(F.struct(*feed.columns), F.struct("fetched_at", "fetched_for", *_completeness(feed)))
-    return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
+    ``fetched_for``, then the fullest.  ``columns`` limits the document to what
+    the caller needs.  An aggregate with partial aggregation: repeated
+    deliveries are reduced before the shuffle."""
+    return _one_per_match(feed, columns, [F.expr("timestamp_ntz'2000-01-01' - fetched_at").alias("at"), (-F.col("fetched_for")).alias("by")])
 
 
 def latest_delivery(feed: DataFrame, columns=None) -> DataFrame:
     """One document per id: the latest ``fetched_at``, ties by the largest
-    ``fetched_for``, then by completeness."""
-    feed = _project(feed, columns)
-    keys = _completeness(feed)
-    fuller = [(-c) for c in keys[:-1]] + keys[-1:]
-    best = F.max_by(F.struct(*feed.columns), F.struct("fetched_at", "fetched_for", *fuller))
-    return feed.groupBy("id").agg(best.alias("__doc")).select("__doc.*")
+    ``fetched_for``, then the fullest."""
+    return _one_per_match(feed, columns, [F.col("fetched_at"), F.col("fetched_for")])
 
 
 def recent_predicate(as_of: dt.datetime | str | None = None, days: int = 180, start_col: str = "start_date") -> Column:

@@ -39,24 +39,18 @@ def search_rank(name: Column, q: Column) -> Column:
     )
 
 
-def search_names(
-    entities: DataFrame, texts: Sequence[str], k: int = 4, id_col: str = "id", name_col: str = "name"
-) -> DataFrame:
-    """First ``k`` entities per search text, best match first.
+def search_names(entities: DataFrame, texts: Sequence[str], k: int = 4, carried: Sequence[str] = ()) -> DataFrame:
+    """First ``k`` entities per search text, best match first: ``query, pos, id, name`` and what is ``carried``.
 
     The texts are a literal array on each entity row, so an entity emits
     only the texts it matches: no join and no pair enumeration.
     """
     qs = F.array(*[F.struct(F.lit(t).alias("query"), F.lower(strip_ws(F.lit(t))).alias("q")) for t in texts])
-    named = entities.select(F.col(id_col).alias("team_id"), F.col(name_col).alias("name"))
-    hits = named.select(
-        "team_id",
-        "name",
-        F.explode(F.filter(qs, lambda x: F.lower(named["name"]).contains(x["q"]))).alias("__q"),
+    named = entities.select("id", "name", *carried)
+    hits = named.select("*", F.explode(F.filter(qs, lambda x: F.lower(named["name"]).contains(x["q"]))).alias("__q")).select(
+        "*", "__q.query", search_rank(F.col("name"), F.col("__q.q")).alias("__tier")
     )
-    hits = hits.select("team_id", "name", F.col("__q")["query"].alias("query"), F.col("__q")["q"].alias("q"))
-    hits = hits.withColumn("__tier", search_rank(F.col("name"), F.col("q")))
-    return top_k(hits, ["query"], [F.col("__tier"), F.col("team_id")], k).select("query", "pos", "team_id", "name")
+    return top_k(hits, ["query"], [F.col("__tier"), F.col("id")], k).select("query", "pos", "id", "name", *carried)
 
 
 def first_hit_per_name(queries: DataFrame, entities: DataFrame, q_col: str = "q") -> DataFrame:

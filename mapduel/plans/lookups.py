@@ -15,7 +15,8 @@ from mapduel.operators.snapshots import parse_payloads
 from mapduel.sources.tables import bounded_broadcast, table
 
 DEFAULT_AS_OF = "2027-01-01 12:00:00"
-SEARCH_TEXTS = ("nova", " IRON ", "ünited", "ro", "zz")
+TEAM_TEXTS = ("nova", " IRON ", "ünited", "ro", "zz")
+PLAYER_TEXTS = ("sho", " TOR ", "Shogon", "fybri", "zz")
 
 
 def _matches(spark: SparkSession, data_dir: str, extra=(), discipline_id: int = 1) -> DataFrame:
@@ -106,14 +107,16 @@ def lookup_with_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_entities(spark: SparkSession, data_dir: str, texts=SEARCH_TEXTS, limit: int = 4) -> DataFrame:
-    """First four teams per search text: exact, prefix, then substring matches."""
-    return ops.search_names(table(spark, data_dir, "teams"), texts, limit)
+def search_entities(spark: SparkSession, data_dir: str, texts=TEAM_TEXTS, limit: int = 4, discipline_id: int = 1) -> DataFrame:
+    """First four teams of the discipline per search text: exact, prefix, then substring matches."""
+    teams = table(spark, data_dir, "teams").where(F.col("discipline_id") == discipline_id)
+    return ops.search_names(teams, texts, limit).withColumnRenamed("id", "team_id")
 
 
-def search_players(spark: SparkSession, data_dir: str, texts=SEARCH_TEXTS, limit: int = 4) -> DataFrame:
-    """First four players per search text: exact, prefix, then substring matches."""
-    return ops.search_names(table(spark, data_dir, "players"), texts, limit).withColumnRenamed("team_id", "player_id")
+def search_players(spark: SparkSession, data_dir: str, texts=PLAYER_TEXTS, limit: int = 4, discipline_id: int = 1) -> DataFrame:
+    """First four players of the discipline per search text: exact, prefix, then substring matches."""
+    players = table(spark, data_dir, "players").where(F.col("discipline_id") == discipline_id)
+    return ops.search_names(players, texts, limit, ["slug"]).withColumnRenamed("id", "player_id")
 
 
 def players_by_slug(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,18 +28,32 @@ def normalizer(aliases):
     return norm
 
 
-def first_deliveries(feed):
-    def key(doc):
-        veto = len(doc["match_maps"]) if doc["match_maps"] is not None else -1
-        games = len(doc["games"]) if doc["games"] is not None else -1
-        nulls = sum(1 for v in doc.values() if v is None)
-        return (doc["fetched_at"], doc["fetched_for"], nulls, -veto, -games)
+DOCUMENT = ["match_maps", "games", "slug", "status", "tier_rank", "start_date", "discipline_id", "team1", "team2", "series", "tournament", "player_ids"]
 
-    first = {}
+
+def comparable(value):
+    """Null below everything, structs by field, lists by entry and then length."""
+    if value is None:
+        return ()
+    if isinstance(value, dict):
+        return (tuple(comparable(v) for v in value.values()),)
+    if isinstance(value, (list, tuple)):
+        return (tuple(comparable(v) for v in value),)
+    return (value,)
+
+
+def fullness(doc):
+    return (len(doc["match_maps"] or []), len(doc["games"] or []), *(comparable(doc[c]) for c in DOCUMENT))
+
+
+def first_deliveries(feed):
+    by_id = {}
     for doc in feed:
-        cur = first.get(doc["id"])
-        if cur is None or key(doc) < key(cur):
-            first[doc["id"]] = doc
+        by_id.setdefault(doc["id"], []).append(doc)
+    first = {}
+    for i, docs in by_id.items():
+        fetched = min((d["fetched_at"], d["fetched_for"]) for d in docs)
+        first[i] = max((d for d in docs if (d["fetched_at"], d["fetched_for"]) == fetched), key=fullness)
     return first
 
 

@@ -80,6 +80,8 @@ def test_flatten_and_ingest_match_sequential(spark, request, folder):
     feed, aliases, ranks = _tables(path)
     norm = seq.normalizer(aliases)
     first = seq.first_deliveries(feed)
+    kept = {r.id: (r.fetched_for, r.status, r.slug) for r in plans.dedup_matches(spark, path).collect()}
+    assert kept == {i: (d["fetched_for"], d["status"], d["slug"]) for i, d in first.items()}
     flat = [r for d in first.values() for r in seq.flatten(d, norm, ranks)]
     admitted = [r for d in first.values() if d["discipline_id"] == 1 and seq.recent(d) and seq.finished(d) for r in seq.flatten(d, norm, ranks)]
     for job, expect in ((plans.flatten_matches, flat), (plans.ingest_match_feed, admitted)):

@@ -6,17 +6,18 @@ from mapduel.plans import lookups
 from mapduel.sources.tables import table
 
 
-def test_player_search_ranks_exact_then_prefix_then_substring(spark, sf_small):
-    players = {r.id: r.name for r in table(spark, sf_small, "players").select("id", "name").collect() if r.name}
-    text = sorted(players.values())[0][:3].lower()
-
-    def tier(name):
-        low = name.lower()
-        return 0 if low == text else 1 if low.startswith(text) else 2
-
-    expected = sorted((tier(n), i) for i, n in players.items() if text in n.lower())[:4]
-    rows = lookups.search_players(spark, sf_small, texts=[text]).orderBy("pos").collect()
-    assert [r.player_id for r in rows] == [i for _, i in expected]
+def test_search_ranks_exact_then_prefix_then_substring(spark, tmp_path):
+    """Only the discipline's own names count, and case and outer spaces do not."""
+    names = [(5, "Nova", 1), (4, "Supernova", 1), (3, "NOVA Kids", 1), (2, "nova", 2), (1, None, 1), (9, "nova", 1), (8, "Novae", 1), (7, "Iron", 1)]
+    rows = [(i, n, f"s{i}", d) for i, n, d in names]
+    for name in ("teams", "players"):
+        spark.createDataFrame(rows, "id long, name string, slug string, discipline_id int").write.parquet(str(tmp_path / f"{name}.parquet"))
+    texts = ["  NOVA\t", "iron", "zz"]
+    teams = lookups.search_entities(spark, str(tmp_path), texts=texts).collect()
+    assert [(r.query, r.pos, r.team_id) for r in teams if r.query == texts[0]] == [(texts[0], 1, 5), (texts[0], 2, 9), (texts[0], 3, 3), (texts[0], 4, 8)]
+    players = lookups.search_players(spark, str(tmp_path), texts=texts)
+    assert players.columns == ["query", "pos", "player_id", "name", "slug"]
+    assert [(r.player_id, r.name, r.slug) for r in players.where("query = 'iron'").collect()] == [(7, "Iron", "s7")]
 
 
 def test_lookups_by_slug(spark, sf_small):
