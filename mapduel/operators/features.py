@@ -11,6 +11,7 @@ from mapduel.operators import history
 from mapduel.operators.contests import CONTEST_COLUMNS, ml_dataset
 from mapduel.operators.metrics import attach_scalar
 from mapduel.operators.ratings import elo_ratings, segment_elo_ratings
+from mapduel.operators.splits import group_folds
 
 KEY = ["match_id", "map_number"]
 
@@ -35,29 +36,32 @@ FEATURE_COLUMNS = CONTEST_COLUMNS + (
 )
 
 
-def segment_maturity(contests: DataFrame, min_count: int = 50, min_age: int = 30, unseen_age: int = 9999) -> DataFrame:
-    """Per contest: train count and age in days of its map; a new-map flag
-    when the count is below ``min_count`` or the age below ``min_age``."""
-    train = contests.where(F.col("split_row") == "train").groupBy("map").agg(
-        F.count(F.lit(1)).alias("__cnt"), F.min("date").alias("__first")
-    )
-    out = contests.select(*KEY, "map", "date").join(train, "map", "left")
+def with_maturity(rows: DataFrame, train: DataFrame, min_count: int = 50, min_age: int = 30, unseen_age: int = 9999) -> DataFrame:
+    """``rows`` with the count of ``train`` contests on their map and its age in days at
+    their date; a new-map flag when the count is below ``min_count`` or the age below ``min_age``."""
+    maps = train.groupBy("map").agg(F.count(F.lit(1)).alias("__cnt"), F.min("date").alias("__first"))
     cnt = F.coalesce(F.col("__cnt"), F.lit(0)).cast("int")
     age = F.coalesce(F.datediff(F.col("date"), F.col("__first")), F.lit(unseen_age)).cast("int")
-    return out.select(
-        *KEY,
-        cnt.alias("map_count_train"),
-        age.alias("map_age_days"),
-        ((cnt < min_count) | (age < min_age)).cast("int").alias("new_map_flag"),
+    return (
+        rows.join(maps, "map", "left")
+        .withColumns({"map_count_train": cnt, "map_age_days": age, "new_map_flag": ((cnt < min_count) | (age < min_age)).cast("int")})
+        .drop("__cnt", "__first")
     )
 
 
+def segment_maturity(contests: DataFrame, min_count: int = 50, min_age: int = 30, unseen_age: int = 9999) -> DataFrame:
+    """Per contest: how established its map is in the training data, as ``with_maturity`` tells."""
+    train = contests.where(F.col("split_row") == "train")
+    out = with_maturity(contests.select(*KEY, "map", "date"), train, min_count, min_age, unseen_age)
+    return out.select(*KEY, "map_count_train", "map_age_days", "new_map_flag")
+
+
 def target_encoding(contests: DataFrame, smoothing: float = 5.0, label: str = "winner_is_A") -> DataFrame:
     """Smoothed train win rate per team over both sides,
     ``(wins + m g) / (n + m)``; teams without train rows get ``g``."""
     train = contests.where((F.col("split_row") == "train") & F.col(label).isNotNull())
     g = train.agg(F.avg(F.col(label).cast("double")).alias("__g"))
-    app = history.appearances(train, label)
+    app = history.appearances(train, label, extra=())
     per_team = app.groupBy("team").agg(F.count(F.lit(1)).alias("__n"), F.sum("won").alias("__w"))
     per_team = attach_scalar(per_team, g).select(
         "team", ((F.col("__w") + smoothing * F.col("__g")) / (F.col("__n") + smoothing)).alias("__te")
@@ -71,6 +75,42 @@ def target_encoding(contests: DataFrame, smoothing: float = 5.0, label: str = "w
     return out.select(*KEY, "team_A_te", "team_B_te")
 
 
+def out_of_fold_encoding(contests: DataFrame, folds: int = 3, smoothing: float = 5.0, label: str = "winner_is_A") -> DataFrame:
+    """``target_encoding`` for which a train contest never reads its own match.
+
+    Train contests are encoded from the labelled train rows of the other folds,
+    all others from all of them.  Each team's totals are summed once; leaving a
+    fold out is a subtraction.  Returns ``fold, team_A_te, team_B_te`` by
+    contest, with null encodings where there is nothing to read.
+    """
+    assigned = contests.select(*KEY, "team_A", "team_B", "split_row", label).join(group_folds(contests, folds).select(*KEY, "fold"), KEY, "left")
+    sources = assigned.where((F.col("split_row") == "train") & F.col(label).isNotNull())
+
+    def totals(rows: DataFrame, won: str, *keys: str) -> DataFrame:
+        """``n, wins`` without each fold, and with all of them as fold -1."""
+        per_fold = rows.groupBy(*keys, "fold").agg(F.count("*").alias("n"), F.sum(won).alias("w"))
+        every = per_fold.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("w").alias("w"), F.map_from_entries(F.collect_list(F.struct("fold", F.struct("n", "w")))).alias("own"))
+        left_out = F.transform(
+            F.sequence(F.lit(-1), F.lit(folds - 1)),
+            lambda f: F.struct(
+                f.alias("without"),
+                (F.col("n") - F.coalesce(F.try_element_at("own", f)["n"], F.lit(0))).alias("n"),
+                (F.col("w") - F.coalesce(F.try_element_at("own", f)["w"], F.lit(0))).alias("wins"),
+            ),
+        )
+        return every.select(*keys, F.inline(left_out))
+
+    # one row per fold
+    base = F.broadcast(totals(sources, label).select("without", F.when(F.col("n") > 0, F.col("wins") / F.col("n")).alias("g")))
+    teams = totals(history.appearances(sources, label, extra=["fold"]), "won", "team")
+    out = assigned.withColumn("without", F.coalesce("fold", F.lit(-1))).join(base, "without", "left")
+    for side in ("A", "B"):
+        own = teams.select("without", F.col("team").alias(f"team_{side}"), "n", "wins")
+        rate = (F.coalesce("wins", F.lit(0)) + smoothing * F.col("g")) / (F.coalesce("n", F.lit(0)) + smoothing)
+        out = out.join(own, ["without", f"team_{side}"], "left").withColumn(f"team_{side}_te", rate).drop("n", "wins")
+    return out.select(*KEY, "fold", "team_A_te", "team_B_te")
+
+
 def difference_features(df: DataFrame) -> DataFrame:
     """A minus B for Elo, map Elo and last-five map rate; centred and raw
     head-to-head rate."""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mapduel.functions.probability import clip_probability, coerce_numeric, log_loss_term
 from mapduel.operators import metrics, routing
 from mapduel.operators.calibration import fit_platt
+from mapduel.operators.isotonic import apply_isotonic, fit_isotonic
 from mapduel.operators.lookup import top_k
+from mapduel.session import materialize
 from mapduel.sources.tables import table
 
 KEY = ["match_id", "map_number"]
@@ -311,3 +313,11 @@ def focal_from_scores(rows: DataFrame, gamma: float = 2.0, alpha: float = 0.25)
     rows = rows.withColumn("__raw", raw)
     mean = rows.agg(F.avg("__raw").alias("__mean"))
     return metrics.attach_scalar(rows, mean).withColumn("weight", F.col("__raw") / F.col("__mean")).drop("__raw", "__mean")
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction on its model's monotone curve, which validation rows fit; the curves are stored."""
+    pred = table(spark, data_dir, "predictions").select(*KEY, "model", "split_row", "pred_prob_A", "winner_is_A")
+    known = pred.select("model", "split_row", coerce_numeric(F.col("pred_prob_A")).alias("s"), F.col("winner_is_A").alias("y"))
+    curves = materialize(fit_isotonic(known.where("split_row = 'val' AND s IS NOT NULL AND y IS NOT NULL"), "model"), "isotonic-curves")
+    return apply_isotonic(pred.drop("winner_is_A"), curves, "model", "pred_prob_A").select(*KEY, "model", "split_row", "calibrated")

@@ -34,6 +34,11 @@ def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.target_encoding(contest_table(spark, data_dir))
 
 
+def out_of_fold_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed train win rate of both teams, for train contests without their own match's fold."""
+    return ops.out_of_fold_encoding(contest_table(spark, data_dir))
+
+
 def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and rate differences between the sides."""
     return feature_table(spark, data_dir).select(*KEY, "elo_diff", "map_elo_diff", "last5_map_diff", "h2h_diff", "h2h_raw")
