@@ -294,10 +294,11 @@ def flatten_documents(docs: DataFrame, rankings: DataFrame, aliases: DataFrame,
     return rows.select(*CONTEST_COLUMNS)
 
 
-def admitted_documents(feed: DataFrame, as_of: dt.datetime | str | None = None, discipline_id: int = 1) -> DataFrame:
+def admitted_documents(feed: DataFrame, as_of: dt.datetime | str | None = None, discipline_id: int = 1, extra=()) -> DataFrame:
     """First delivery of each match, kept when it belongs to the discipline,
-    started within the last 180 days and is finished at ``as_of``."""
-    docs = first_delivery(feed, INGEST_COLUMNS)
+    started within the last 180 days and is finished at ``as_of``.  ``extra``
+    names document fields to keep beside those that flattening reads."""
+    docs = first_delivery(feed, [*INGEST_COLUMNS, *extra])
     return docs.where(
         (F.col("discipline_id") == discipline_id) & recent_predicate(as_of) & finished_predicate(as_of)
     )

@@ -321,3 +321,10 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     known = pred.select("model", "split_row", coerce_numeric(F.col("pred_prob_A")).alias("s"), F.col("winner_is_A").alias("y"))
     curves = materialize(fit_isotonic(known.where("split_row = 'val' AND s IS NOT NULL AND y IS NOT NULL"), "model"), "isotonic-curves")
     return apply_isotonic(pred.drop("winner_is_A"), curves, "model", "pred_prob_A").select(*KEY, "model", "split_row", "calibrated")
+
+
+def example_predictions(spark: SparkSession, data_dir: str, models=("logreg", "logreg_calibrated"), limit: int = 6) -> DataFrame:
+    """The first predictions of each model in match order, beside the actual winners."""
+    pred = table(spark, data_dir, "predictions").where(F.col("model").isin(*models) & F.col("split_row").isin("val", "test"))
+    first = top_k(pred, ["model"], [F.col("match_id"), F.col("map_number")], limit)
+    return first.select("model", "pos", *KEY, "team_A", "team_B", "winner", "pred_prob_A")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapduel.functions.dates import parse_day as parse_day_expr
-from mapduel.functions.text import segment_display, segment_key, segment_slug
+from mapduel.functions.text import segment_display, segment_key, segment_slug, veto_map_name
 from mapduel.operators import feed as ops
 from mapduel.operators.names import name_table
+from mapduel.operators.spellings import missing_aliases
+from mapduel.session import materialize
 from mapduel.sources.tables import bounded_broadcast, table
 
 DEFAULT_AS_OF = "2027-01-01 12:00:00"
@@ -126,6 +128,15 @@ def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_table(raw, aliases)
 
 
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the feed that split a team's history, as rows for the alias list."""
+    sides = table(spark, data_dir, "match_feed").select(F.col("id").alias("match_id"), F.inline(F.array(*(
+        F.struct(F.col(side)["id"].alias("team_id"), F.col(side)["name"].alias("name")) for side in ("team1", "team2")
+    ))))
+    teams, aliases = (bounded_broadcast(table(spark, data_dir, name)) for name in ("teams", "team_aliases"))
+    return missing_aliases(sides, teams, aliases)
+
+
 def segment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment key, slug and display name of every raw map name."""
     feed = table(spark, data_dir, "match_feed")
@@ -192,3 +203,22 @@ def team_map_stats(rows: DataFrame) -> DataFrame:
     return stats.where(F.col("__gid") < 3).select(
         "team", "map", "played", "won", (F.col("won") / F.col("played")).alias("win_rate")
     )
+
+
+def player_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Maps played, decided and won per player and per (player, map) over the
+    180 days before ``as_of``; a player's side is the one of their current team."""
+    rankings, aliases = _dims(spark, data_dir)
+    docs = materialize(ops.admitted_documents(table(spark, data_dir, "match_feed"), as_of, extra=["player_ids"]), "admitted-documents")
+    rows = ops.flatten_documents(docs, rankings, aliases).select("match_id", veto_map_name(F.col("map")).alias("map"), "team_A_id", "team_B_id", "winner_is_A")
+    listed = docs.select(F.col("id").alias("match_id"), F.explode(F.array_distinct("player_ids")).alias("player_id")).where("player_id IS NOT NULL")
+    teams = table(spark, data_dir, "players").select(F.col("id").alias("player_id"), "team_id")
+    played = listed.join(teams, "player_id", "left").join(rows, "match_id")
+    is_a, is_b = (F.coalesce(F.col("team_id") == F.col(side), F.lit(False)) for side in ("team_A_id", "team_B_id"))
+    decided = is_a != is_b
+    won = decided & (is_a == (F.col("winner_is_A") == 1))
+    stats = played.select("player_id", "map", decided.alias("decided"), won.alias("won")).rollup("player_id", "map").agg(
+        F.count("*").alias("played"), F.count_if("decided").alias("decided"), F.count_if("won").alias("won"), F.grouping_id().alias("level")
+    )
+    rate = F.when(F.col("decided") > 0, F.col("won") / F.col("decided"))
+    return stats.where("level < 3").select("player_id", "map", "played", "decided", "won", rate.alias("win_rate"))

@@ -16,6 +16,7 @@ from mapduel.sources.tables import bounded_broadcast, table
 
 DEFAULT_AS_OF = "2027-01-01 12:00:00"
 TEAM_TEXTS = ("nova", " IRON ", "ünited", "ro", "zz")
+GAMES = "array<struct<map: string, score1: int, score2: int, winner_id: bigint>>"
 PLAYER_TEXTS = ("sho", " TOR ", "Shogon", "fybri", "zz")
 
 
@@ -136,6 +137,38 @@ def matches_by_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _team_columns(teams: DataFrame, prefix: str, key: str) -> DataFrame:
+    return teams.select(F.col("id").alias(key), *(F.col(c).alias(f"{prefix}_{c}") for c in ("name", "slug", "rank")))
+
+
+def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match that has a slug, in full: both teams, the state of its series and tournament, and its games."""
+    columns = ["slug", "status", "start_date", "series", "tournament", "team1", "team2", "games"]
+    docs = latest_delivery(table(spark, data_dir, "match_feed"), columns).where("slug IS NOT NULL")
+    teams = bounded_broadcast(table(spark, data_dir, "teams"))
+    for side in ("team1", "team2"):
+        docs = docs.withColumn(f"{side}_id", F.col(side)["id"]).join(_team_columns(teams, side, f"{side}_id"), f"{side}_id", "left")
+    games = F.transform(
+        F.filter("games", lambda g: g.isNotNull()),
+        lambda g: F.struct(
+            g["map_name"].alias("map"), g["team1_score"].alias("score1"), g["team2_score"].alias("score2"),
+            g["winner_team_clan"]["team"]["id"].alias("winner_id"),
+        ),
+    )
+    return docs.withColumn("games", F.coalesce(games, F.array().cast(GAMES))).select(
+        "slug", F.col("id").alias("match_id"), "status", parse_start(F.col("start_date")).alias("start"),
+        F.col("series.status").alias("series_status"), F.col("tournament.status").alias("tournament_status"),
+        *(f"{side}_{c}" for side in ("team1", "team2") for c in ("name", "slug", "rank")), "games",
+    )
+
+
+def player_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player with the current team; free agents have none."""
+    teams = _team_columns(table(spark, data_dir, "teams"), "team", "team_id")
+    players = table(spark, data_dir, "players").select("slug", F.col("id").alias("player_id"), "name", "team_id")
+    return players.join(teams, "team_id", "left").select("slug", "player_id", "name", "team_id", "team_name", "team_slug", "team_rank")
+
+
 def top_ranked_entities(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Tracked-list names resolved to teams by search; the best 50 by world rank."""
     names = bounded_broadcast(

@@ -93,6 +93,48 @@ def test_flatten_and_ingest_match_sequential(spark, request, folder):
                 assert got[k][col] == val, (k, col)
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_team_and_player_totals_match_sequential(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    feed, aliases, ranks = _tables(path)
+    norm, first = seq.normalizer(aliases), seq.first_deliveries(feed)
+    teams = {r["id"]: r["team_id"] for r in pq.read_table(os.path.join(path, "players.parquet")).to_pylist()}
+    by_team, by_player = {}, {}
+    for d in first.values():
+        if d["discipline_id"] != 1 or not seq.recent(d) or not seq.finished(d):
+            continue
+        for r in seq.flatten(d, norm, ranks):
+            for side, won in (("team_A", r["winner_is_A"]), ("team_B", 1 - r["winner_is_A"])):
+                for m in (None, r["map"]):
+                    total = by_team.setdefault((r[side], m), [0, 0])
+                    total[0] += 1
+                    total[1] += won
+            for p in set(d["player_ids"] or []) - {None}:
+                sides = [w for s, w in (("team_A_id", r["winner_is_A"]), ("team_B_id", 1 - r["winner_is_A"])) if teams.get(p) is not None and r[s] == teams[p]]
+                for m in (None, r["map"].strip().capitalize()):
+                    total = by_player.setdefault((p, m), [0, 0, 0])
+                    total[0] += 1
+                    if len(sides) == 1:
+                        total[1] += 1
+                        total[2] += sides[0]
+    assert {(r.team, r.map): [r.played, r.won] for r in plans.trailing_entity_stats(spark, path).collect()} == by_team
+    rows = plans.player_stats(spark, path).collect()
+    assert {(r.player_id, r.map): [r.played, r.decided, r.won] for r in rows} == by_player and len(rows) == len(by_player)
+    assert all(r.win_rate == (r.won / r.decided if r.decided else None) for r in rows)
+
+
+def test_suggested_aliases_leave_nothing_to_suggest(spark, sf_small):
+    from mapduel.operators.spellings import missing_aliases
+    from mapduel.sources.tables import table
+
+    found = plans.suggest_aliases(spark, sf_small)
+    aliases = table(spark, sf_small, "team_aliases").unionByName(found.select(F.col("spelling").alias("alias"), "canonical"))
+    feed = table(spark, sf_small, "match_feed")
+    sides = feed.select(F.col("id").alias("match_id"), "team1.*").union(feed.select("id", "team2.*")).withColumnRenamed("id", "team_id")
+    assert found.count() > 0
+    assert missing_aliases(sides, table(spark, sf_small, "teams"), aliases).count() == 0
+
+
 def test_first_matching_game_wins(spark):
     doc = spark.createDataFrame(
         [([("de_harbor", 13, 5, 7), ("harbor", 2, 13, 8)], "Harbor", "de_harbor")],
