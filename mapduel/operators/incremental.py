@@ -7,35 +7,9 @@ both teams) while split labels already assigned are kept.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapduel.operators.feed import CONTEST_COLUMNS, ingest_documents
-
-
-def new_contest_rows(
-    stored: DataFrame,
-    batch: DataFrame,
-    rankings: DataFrame,
-    aliases: DataFrame,
-    as_of: dt.datetime | str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of admitted documents in ``batch`` whose match id is not stored,
-    and the ids skipped because they are.  Stored rows are never changed,
-    even when the batch holds a newer delivery of the match."""
-    rows = ingest_documents(batch, rankings, aliases, as_of)
-    ids = stored.select("match_id").distinct()
-    fresh = rows.join(ids, "match_id", "left_anti").select(*CONTEST_COLUMNS)
-    skipped = rows.select("match_id").distinct().join(ids, "match_id", "left_semi")
-    return fresh, skipped
-
-
-def append_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored table plus the new rows."""
-    return stored.select(*CONTEST_COLUMNS).unionByName(fresh.select(*CONTEST_COLUMNS))
-
 
 def with_month(df: DataFrame) -> DataFrame:
     """Partition column ``month`` (``yyyy-MM`` of the date; ``unknown`` if undated)."""

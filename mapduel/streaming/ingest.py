@@ -14,12 +14,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapduel.operators.feed import CONTEST_COLUMNS, CONTEST_SCHEMA
-from mapduel.operators.incremental import new_contest_rows, with_month
+from mapduel.operators.feed import CONTEST_COLUMNS, CONTEST_SCHEMA, ingest_documents
+from mapduel.operators.incremental import with_month
 from mapduel.streaming import store
 
+# Delivered ids are stored in partitions of this many consecutive ids.
+SPAN = 1 << 16
+
+
+def id_span() -> Column:
+    return F.floor(F.col("id") / SPAN).alias("span")
+
 
 class ContestStore:
     """The played-map contest table kept as committed append versions."""
@@ -33,6 +41,16 @@ class ContestStore:
         """All committed rows (up to version ``upto``)."""
         return store.read_versions(self.spark, self.root, CONTEST_SCHEMA, upto).select(*CONTEST_COLUMNS)
 
+    def delivered(self, batch: DataFrame, upto: int) -> DataFrame:
+        """Ids delivered up to version ``upto``, from the spans that ``batch`` has ids in.
+
+        Match ids rise with time, so an append of new matches reads few spans,
+        however many matches are stored.
+        """
+        spans = [r.span for r in batch.select(id_span()).distinct().collect()]
+        known = store.read_versions(self.spark, self.delivered_root, "id bigint, span bigint", upto)
+        return known.where(F.col("span").isin(spans)).select("id")
+
     def append(
         self,
         batch: DataFrame,
@@ -56,13 +74,13 @@ class ContestStore:
             version = (existing[-1] + 1) if existing else 0
         if version in existing:
             return {"version": version, "committed": False, "documents": 0, "rows": 0, "skipped_ids": 0}
-        delivered = store.read_versions(self.spark, self.delivered_root, "id bigint", version - 1)
+        delivered = self.delivered(batch, version - 1)
         skipped = batch.select("id").distinct().join(delivered, "id", "left_semi")
         first = batch.join(delivered, "id", "left_anti")
         # Before the rows: a replay after a failure in between finds the same earlier versions.
-        store.commit(self.spark, first.select("id").distinct(), self.delivered_root, version)
-        fresh, _ = new_contest_rows(self.read(upto=version - 1), first, rankings, aliases, as_of)
-        fresh = fresh.persist()
+        ids = first.select("id", id_span()).distinct().repartition("span")
+        store.commit(self.spark, ids, self.delivered_root, version, partition_by=["span"])
+        fresh = ingest_documents(first, rankings, aliases, as_of).persist()
         rows = fresh.count()
         committed = store.commit(self.spark, with_month(fresh), self.root, version, partition_by=["month"])
         report = {

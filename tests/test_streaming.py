@@ -72,3 +72,17 @@ def test_first_delivery_decides_across_appends(spark, sf_small):
     stored.append(feed.withColumn("start_date", F.lit("TBD")), rankings, aliases)
     report = stored.append(feed, rankings, aliases)
     assert stored.read().count() == 0 and report["skipped_ids"] == feed.select("id").distinct().count()
+
+
+def test_append_reads_only_the_id_spans_it_needs(spark, sf_small, capsys):
+    feed = table(spark, sf_small, "match_feed")
+    rankings, aliases = table(spark, sf_small, "rankings"), table(spark, sf_small, "team_aliases")
+    stored = ContestStore(spark, _root(spark, "spans"))
+    stored.append(feed, rankings, aliases)
+    later = feed.withColumn("id", F.col("id") + 10_000_000)
+    stored.append(later, rankings, aliases)
+    assert stored.read().count() == 2 * feed_plans.ingest_match_feed(spark, sf_small).count()
+    known = stored.delivered(later, 1)
+    assert known.count() == later.select("id").distinct().count()
+    known.explain("formatted")
+    assert "PartitionFilters: [isnotnull(span" in capsys.readouterr().out
