@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mapduel.operators.comoments import pair_correlations
 from mapduel.operators.history import prior_totals
 from mapduel.operators.lookup import top_k
 from mapduel.operators.metrics import attach_scalar
@@ -230,34 +231,13 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 101) -> D
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over pairwise
-    non-null rows; null for fewer than two rows or a constant side.
-
-    Each row emits its (a, b, x, y) pairs inline; four stable co-moment
-    aggregates then run per pair with partial aggregation, so the shuffle
-    carries one row per pair per task and no huge aggregate is compiled.
-    """
+    non-null rows; null for fewer than two rows or a constant side."""
     columns = list(columns or numeric_columns(df))
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
-    )
-    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    den = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when((F.col("n") >= 2) & (den > 0), F.col("sxy") / den)
-    known = agg.select("a", "b", r.alias("r"))
     every = df.sparkSession.createDataFrame(pairs, "a string, b string")
-    upper = every.join(known, ["a", "b"], "left")
-    lower = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return upper.unionByName(lower)
+    upper = every.join(pair_correlations(df, columns), ["a", "b"], "left")
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return upper.select(F.explode(both).alias("pair"), "r").select("pair.*", "r")
 
 
 def strong_correlations(corr: DataFrame, cutoff: float = 0.7) -> DataFrame:
