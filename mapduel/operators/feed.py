@@ -226,14 +226,9 @@ def attach_ranks(docs: DataFrame, rankings: DataFrame, default_rank: int = 51, a
     )
 
 
-def flatten_documents(docs: DataFrame, rankings: DataFrame, aliases: DataFrame, default_rank: int = 51) -> DataFrame:
-    """One row per played pick or decider of each document (``CONTEST_COLUMNS``).
-
-    Picks with an empty name, without a matching game, or whose game winner
-    is neither team yield no row.  ``map_number`` is the 1-based position of
-    the pick among the document's remaining rows in veto order; it is
-    computed inside the document, without a shuffle.
-    """
+def played_picks() -> Column:
+    """A document's picks and deciders with the game played on each; those
+    with an empty name, without a game or without a winner are left out."""
     t1 = F.col("team1")["id"]
     t2 = F.col("team2")["id"]
     entries = F.filter(
@@ -250,17 +245,27 @@ def flatten_documents(docs: DataFrame, rankings: DataFrame, aliases: DataFrame,
             first_game_for(F.col("games"), x["maps"]["name"], x["maps"]["map_name"])["game"].alias("game"),
         ),
     )
-    played = F.filter(
+    return F.filter(
         with_game,
         lambda r: r["game"].isNotNull()
         & F.coalesce(r["game"]["winner_team_clan"]["team"]["id"].isin(t1, t2), F.lit(False)),
     )
+
+
+def flatten_documents(docs: DataFrame, rankings: DataFrame, aliases: DataFrame, default_rank: int = 51) -> DataFrame:
+    """One row per played pick or decider of each document (``CONTEST_COLUMNS``).
+
+    Picks with an empty name, without a matching game, or whose game winner
+    is neither team yield no row.  ``map_number`` is the 1-based position of
+    the pick among the document's remaining rows in veto order; it is
+    computed inside the document, without a shuffle.
+    """
     rows = docs.select(
         F.col("id").cast("bigint").alias("match_id"),
         parse_day(F.col("start_date")).alias("date"),
         "team1",
         "team2",
-        F.posexplode(F.sort_array(played)).alias("__pos", "__r"),
+        F.posexplode(F.sort_array(played_picks())).alias("__pos", "__r"),
     )
     rows = rows.select(
         "match_id",
@@ -299,9 +304,17 @@ def admitted_documents(feed: DataFrame, as_of: dt.datetime | str | None = None,
     started within the last 180 days and is finished at ``as_of``.  ``extra``
     names document fields to keep beside those that flattening reads."""
     docs = first_delivery(feed, [*INGEST_COLUMNS, *extra])
-    return docs.where(
-        (F.col("discipline_id") == discipline_id) & recent_predicate(as_of) & finished_predicate(as_of)
-    )
+    return docs.where(admitted(as_of, discipline_id))
+
+
+def admitted(as_of: dt.datetime | str | None = None, discipline_id: int = 1) -> Column:
+    """Whether a delivery belongs to the discipline, is recent and is finished."""
+    return (F.col("discipline_id") == discipline_id) & recent_predicate(as_of) & finished_predicate(as_of)
+
+
+def complete_deliveries(feed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Deliveries that are admitted and yield at least one played map."""
+    return feed.where(admitted(as_of) & (F.size(played_picks()) > 0))
 
 
 def ingest_documents(

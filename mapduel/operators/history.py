@@ -86,16 +86,21 @@ def decided_history(rows: DataFrame, keys: Sequence[str], won: str = "won") -> D
     return prior_totals(rows, keys, {"n": decided, "w": F.col(won).cast("long")})
 
 
-def last_k_wins(rows: DataFrame, keys: Sequence[str], k: int, out: str, won: str = "won") -> DataFrame:
+def last_k_wins(
+    rows: DataFrame, keys: Sequence[str], k: int, out: str, won: str = "won", known: DataFrame | None = None
+) -> DataFrame:
     """Add ``out``: wins among the key's last ``k`` earlier decided appearances.
 
     Needs ``n_before`` and ``w_before``.  The running win total after the
     j-th decided appearance is looked up for ``j = n_before - k`` with an
-    equi-join on (key, j); before the first appearance it is 0.
+    equi-join on (key, j); before the first appearance it is 0.  ``known``
+    holds appearances before those of ``rows``, with the same columns.
     """
     keys = list(keys)
+    needed = [*keys, won, "n_before", "w_before"]
     index = (
-        rows.where(F.col(won).isNotNull())
+        (rows if known is None else rows.select(*needed).unionByName(known.select(*needed)))
+        .where(F.col(won).isNotNull())
         .select(
             *keys,
             (F.col("n_before") + 1).alias("__j"),

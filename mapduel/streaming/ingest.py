@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapduel.operators.feed import CONTEST_COLUMNS, CONTEST_SCHEMA, ingest_documents
+from mapduel.operators.feed import CONTEST_COLUMNS, CONTEST_SCHEMA, complete_deliveries, ingest_documents
 from mapduel.operators.incremental import with_month
 from mapduel.streaming import store
 
@@ -30,10 +30,17 @@ def id_span() -> Column:
 
 
 class ContestStore:
-    """The played-map contest table kept as committed append versions."""
+    """The played-map contest table kept as committed append versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default the first delivery of a match decides whether it is admitted, so
+    appends in any number equal one run over the whole feed.  A store that is
+    ``patient`` passes over incomplete deliveries: a match that first arrives
+    unfinished is added when a finished delivery follows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, patient: bool = False):
         self.spark = spark
+        self.patient = patient
         self.root = root.rstrip("/")
         self.delivered_root = f"{self.root}-delivered"
 
@@ -61,9 +68,8 @@ class ContestStore:
     ) -> dict:
         """Append the rows of admitted matches that ``batch`` delivers first.
 
-        The first delivery of a match decides: ids are remembered whether the
-        match was admitted or not, so a later delivery adds nothing and
-        appends in any number equal one run over the whole feed.
+        The ids of all deliveries that could decide are remembered, so a later
+        one adds nothing.
 
         Returns a report: documents read, rows written, ids skipped as
         already stored, and whether the version was committed (False for a
@@ -74,6 +80,9 @@ class ContestStore:
             version = (existing[-1] + 1) if existing else 0
         if version in existing:
             return {"version": version, "committed": False, "documents": 0, "rows": 0, "skipped_ids": 0}
+        documents = batch.count()
+        if self.patient:
+            batch = complete_deliveries(batch, as_of)
         delivered = self.delivered(batch, version - 1)
         skipped = batch.select("id").distinct().join(delivered, "id", "left_semi")
         first = batch.join(delivered, "id", "left_anti")
@@ -86,7 +95,7 @@ class ContestStore:
         report = {
             "version": version,
             "committed": committed,
-            "documents": batch.count(),
+            "documents": documents,
             "rows": rows,
             "skipped_ids": skipped.count(),
         }
