@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -28,3 +28,10 @@ def words_of(text: Column) -> Column:
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's content; rows that are alike share it."""
     return F.xxhash64(*(F.struct(F.col(c), F.col(c).isNull()) for c in columns))
+
+
+def free_names(rows: DataFrame, count: int) -> list[str]:
+    """Names for ``count`` helper columns that no column of ``rows`` has."""
+    taken = {c.lower() for c in rows.columns}
+    names = (f"_{i}" for i in range(len(taken) + count))
+    return [n for n in names if n not in taken][:count]
