@@ -17,6 +17,7 @@ import hashlib
 import heapq
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -25,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 # How byte-level vocabularies split text before merging.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -49,6 +51,26 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def unknown_letters() -> str:
+    """Letters and numbers here that the tokenizers library's tables lack, as ranges of a character class.
+
+    Unicode grows, and the two libraries follow it at their own pace.
+    """
+    missing = []
+    for start, category in (("a", "L"), ("1", "N")):
+        known = regex.findall(rf"\p{{{category}}}", "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)])))
+        pieces = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str("".join(f" {start}{c}" for c in known))
+        joined = {end // 3 for _, (begin, end) in pieces if end - begin == 3}
+        missing += [ord(c) for i, c in enumerate(known, 1) if i not in joined]
+    runs: list[list[int]] = []
+    for point in sorted(missing):
+        if runs and runs[-1][1] == point - 1:
+            runs[-1][1] = point
+        else:
+            runs.append([point, point])
+    return "".join(f"{chr(low)}-{chr(high)}" for low, high in runs)
+
+
 class Remembered(dict):
     """Results of ``make`` by pre-token, forgotten together when there are too many.
 
@@ -90,16 +112,18 @@ class BytePairCodec:
             self.ranks.setdefault(vocabulary[left] << 32 | vocabulary[right], rank)
             self.merged.append(vocabulary[left + right])
         self.specials = specials
+        self.symbols = unknown_letters()
         self._ready()
 
     def _ready(self) -> None:
-        self.split = regex.compile(PRE_TOKEN).findall
+        self.pattern = regex.compile(PRE_TOKEN)
+        self.unknown = re.compile(f"[{self.symbols}]" if self.symbols else "(?!)")
         by_length = sorted(self.specials, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, by_length)) + ")").split if by_length else None
         self.packed = Remembered(lambda word: array("I", self.merge(word.encode())).tobytes())
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "special_split", "packed")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("pattern", "unknown", "special_split", "packed")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -112,6 +136,13 @@ class BytePairCodec:
         specials = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         return cls(spec["model"]["vocab"], spec["model"]["merges"], specials)
 
+    def split(self, text: str) -> list[str]:
+        """Pre-tokens of a text; letters that the vocabulary's library lacks count as symbols."""
+        if text.isascii() or not self.unknown.search(text):
+            return self.pattern.findall(text)
+        # One symbol stands in for each, so places stay the same.
+        return [text[slice(*m.span())] for m in self.pattern.finditer(self.unknown.sub("§", text))]
+
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one pre-token."""
         ids = [self.byte_ids[b] for b in data]

@@ -49,3 +49,12 @@ def test_whole_tokens_are_proved_by_merging(path):
     codec = bpe.BytePairCodec.from_file(path)
     whole = token_counts.whole_tokens(codec)
     assert " the" in whole and all(len(codec.merge(w.encode())) == 1 for w in sorted(whole)[::500])
+
+
+def test_every_code_point_splits_as_in_the_library():
+    path = bpe.vocabulary_path("byte_bpe_50k.json")
+    codec, library = bpe.BytePairCodec.from_file(path), Tokenizer.from_file(path)
+    points = [chr(c) for c in [*range(0x20, 0xD800), *range(0xE000, 0x35000), *range(0xE0000, 0xE0200)]]
+    for start in range(0, len(points), 5000):
+        text = "".join(f"a{c}'s 1{c} !{c}{c}" for c in points[start : start + 5000])
+        assert list(memoryview(codec.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids, hex(ord(points[start]))
