@@ -13,10 +13,11 @@ group: the domain of an address, the network of an IP address, the issuer of a
 card, the exchange of a phone number.  A term that gives away a group narrows
 the value down without naming it, and is generalised.
 
-A term belongs to the values nearest to it, ``NEAREST`` on either side, so an
-entry of a long directory is not held against all others.  Everything is
-counted in distinct texts, and a pair of term and value needs several distinct
-surroundings, so copies of a passage prove nothing.
+Each term of a text is held against each value in it, however far apart they
+stand.  Terms too rare or too common to disclose any value that occurs in
+several texts are known from their counts alone, so they form no pairs.
+Everything is counted in distinct texts, and a pair of term and value needs
+several distinct surroundings, so copies of a passage prove nothing.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ REMOVE, GENERALISE = 0.85, 0.7
 MIN_CONTEXTS = 3
 # Joint information in all shared texts, as a multiple of that of one text; less can be chance.
 EVIDENCE = 2.0
-# Values before and after a term that it is held against.
-NEAREST = 4
+# Repeated texts whose keys are sent to every task; with more of them all texts are shuffled.
+FEW = 1_000_000
 # Characters on either side of a value that tell its surroundings from copies.
 NEARBY = 80
 
@@ -98,7 +99,7 @@ def entities(kind: str, value: str) -> tuple[str, str]:
 
 
 def disclosure_evidence(text: str, found: list[tuple[str, int, int]]) -> tuple[list[dict], list[dict]]:
-    """The values of a text by their place, and its terms with the places they are held against."""
+    """The values of a text and their groups, each with its surroundings, and the terms outside them."""
     if not found:
         return [], []
     terms, ahead, reach = [], 0, 0
@@ -107,20 +108,16 @@ def disclosure_evidence(text: str, found: list[tuple[str, int, int]]) -> tuple[l
             reach = max(reach, found[ahead][2])
             ahead += 1
         if reach <= m.start():
-            terms.append((m.start(), m.end(), signed(m[0].lower())))
-    begins, ends, starts = [t[0] for t in terms], [t[1] for t in terms], [f[1] for f in found]
+            terms.append({"term": signed(m[0].lower()), "start": m.start(), "end": m.end()})
+    begins, ends = [t["start"] for t in terms], [t["end"] for t in terms]
     values = []
-    for place, (kind, start, end) in enumerate(found):
+    for kind, start, end in found:
         around = terms[bisect_left(begins, start - NEARBY) : bisect_right(ends, end + NEARBY)]
-        context = signed(" ".join(str(t[2]) for t in around))
+        context = signed(" ".join(str(t["term"]) for t in around))
         value, group = entities(kind, text[start:end])
-        values.append({"place": place, "entity": signed(f"{kind}:{value}"), "exact": True, "context": context})
-        values.append({"place": place, "entity": signed(f"{kind} group:{group}"), "exact": False, "context": context})
-    held = []
-    for start, end, term in terms:
-        after = bisect_left(starts, start)
-        held.append({"term": term, "start": start, "end": end, "first": max(0, after - NEAREST), "last": min(len(found), after + NEAREST) - 1})
-    return values, held
+        values.append({"entity": signed(f"{kind}:{value}"), "exact": True, "context": context})
+        values.append({"entity": signed(f"{kind} group:{group}"), "exact": False, "context": context})
+    return values, terms
 
 
 def signed(text: str) -> int:
@@ -129,14 +126,14 @@ def signed(text: str) -> int:
 
 def scan_values(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``(id, row, body, spans, values, terms)`` per row: keys of the row and its text, and what was found in it."""
-    value = pa.struct([("place", pa.int32()), ("entity", pa.int64()), ("exact", pa.bool_()), ("context", pa.int64())])
-    term = pa.struct([("term", pa.int64()), *((c, pa.int32()) for c in ("start", "end", "first", "last"))])
+    value = pa.struct([("entity", pa.int64()), ("exact", pa.bool_()), ("context", pa.int64())])
+    term = pa.struct([("term", pa.int64()), *((c, pa.int32()) for c in ("start", "end"))])
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     shape = pa.struct([("spans", pa.list_(span)), ("values", pa.list_(value)), ("terms", pa.list_(term))])
 
     @F.arrow_udf(
-        f"struct<spans:array<{sp.SPAN}>,values:array<struct<place:int,entity:long,exact:boolean,context:long>>,"
-        "terms:array<struct<term:long,start:int,end:int,first:int,last:int>>>"
+        f"struct<spans:array<{sp.SPAN}>,values:array<struct<entity:long,exact:boolean,context:long>>,"
+        "terms:array<struct<term:long,start:int,end:int>>>"
     )
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
@@ -150,43 +147,66 @@ def scan_values(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("id"), row_key(doc_id, text).alias("row"), F.xxhash64(text).alias("body"), scan(text).alias("s")).select("id", "row", "body", "s.*")
 
 
-def term_documents(docs: DataFrame, text: str) -> DataFrame:
-    """``(term, times)``: partial counts of the distinct texts that hold each term."""
+def distinct_texts(docs: DataFrame, text: str, repeated: DataFrame, few: int = FEW) -> DataFrame:
+    """Each text once; texts that are not among the ``repeated`` ones (keys in ``body``) stay in their tasks."""
+    texts = docs.select(F.col(text).alias("text"))
+    if repeated.count() > few:
+        return texts.distinct()
+    same = F.xxhash64("text") == F.col("body")
+    return texts.join(F.broadcast(repeated), same, "left_anti").unionByName(texts.join(F.broadcast(repeated), same, "left_semi").distinct())
+
+
+def term_documents(texts: DataFrame) -> DataFrame:
+    """``(term, times)``: partial counts of the distinct ``texts`` that hold each term."""
 
     def counted(batches):
         for batch in batches:
             times: dict[str, int] = {}
             for t in batch.column(0):
-                for term in set(TERM.findall((t.as_py() or "").lower())):
+                for term in {word.lower() for word in set(TERM.findall(t.as_py() or ""))}:
                     times[term] = times.get(term, 0) + 1
             yield pa.record_batch({"term": pa.array(map(signed, times), pa.int64()), "times": pa.array(times.values(), pa.int64())})
 
-    return docs.select(text).distinct().mapInArrow(counted, "term long, times long")
-
+    return texts.mapInArrow(counted, "term long, times long")
 
-def held_against(terms: DataFrame, values: DataFrame) -> DataFrame:
-    """Each term of a text joined with the entities at the places it is held against."""
-    return terms.withColumn("place", F.explode(F.sequence("first", "last"))).join(values, ["body", "place"])
 
+def shared_values(values: DataFrame, texts: int) -> DataFrame:
+    """``values`` found in several texts and surroundings, with their ``holders``, information and ``most``.
 
-def disclosing_terms(terms: DataFrame, values: DataFrame, docs: DataFrame, text: str, texts: int) -> DataFrame:
-    """``(entity, term, kind)`` of the terms that give an entity away; ``texts`` is the number of distinct texts."""
-    contexts, bodies = F.count_distinct("context"), F.count_distinct("body")
-    entities = values.groupBy("entity").agg(contexts.alias("contexts"), bodies.alias("holders")).where(F.col("contexts") >= MIN_CONTEXTS)
-    known = materialize(values.join(entities.select("entity", "holders"), "entity"), "shared-entities")
-    joint = materialize(
-        held_against(terms.select("body", "term", "first", "last").distinct(), known)
-        .groupBy("entity", "exact", "holders", "term").agg(contexts.alias("contexts"), bodies.alias("together"))
-        # near copies of one text share most of their surroundings
-        .where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.col("together"))).drop("contexts"),
-        "term-pairs",
+    ``holders`` is the number of texts with the value, and ``most`` that of the
+    texts a term can be in and still give it away.  ``texts`` is the number of
+    distinct texts.
+    """
+    total = F.lit(float(max(texts, 2)))
+    entities = (
+        values.groupBy("entity").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("body").alias("holders"))
+        .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("holders") > EVIDENCE))
+        .select("entity", "holders", F.log(total / F.least("holders", total / 2)).alias("own"))
+        # a term in ``most`` texts, among them all holders, has just enough joint information; the rest is for rounding
+        .withColumn("most", total * F.exp(-GENERALISE * F.col("own")) * (1 + 1e-9))
     )
-    documents = term_documents(docs, text).join(joint.select("term").distinct(), "term").groupBy("term").agg(F.sum("times").alias("documents"))
+    return values.distinct().join(entities, "entity")
+
+
+def disclosing_terms(terms: DataFrame, known: DataFrame, documents: DataFrame, texts: int) -> DataFrame:
+    """``(entity, term, kind)`` of the terms that give one of the ``known`` shared values away.
+
+    ``documents`` holds ``(term, times)``, partial counts of the ``texts`` distinct texts with each term.
+    """
     total = F.lit(float(max(texts, 2)))
-    own = F.log(total / F.least("holders", total / 2))
-    shared = F.log(total * F.col("together") / (F.col("holders") * F.greatest("documents", "together")))
+    most = known.agg(F.max("most")).first()[0] or 0.0
+    documents = materialize(
+        documents.groupBy("term").agg(F.sum("times").alias("documents")).where((F.col("documents") > EVIDENCE) & (F.col("documents") <= most)),
+        "shared-terms",
+    )
+    held = terms.join(documents, "term").groupBy("body").agg(F.collect_set(F.struct("term", "documents")).alias("held"))
+    shared = F.log(total * F.col("together") / (F.col("holders") * F.col("documents")))
     return (
-        joint.join(documents, "term").withColumn("share", shared / own)
+        known.join(held, "body").select("body", "entity", "exact", "holders", "own", "most", "context", F.inline("held")).where(F.col("documents") <= F.col("most"))
+        .groupBy("entity", "exact", "holders", "own", "term", "documents").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("body").alias("together"))
+        # near copies of one text share most of their surroundings
+        .where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.col("together")))
+        .withColumn("share", shared / F.col("own"))
         .where((F.col("share") >= GENERALISE) & (F.col("together") * shared >= EVIDENCE * F.log(total)))
         .select("entity", "term", F.when(F.col("exact") & (F.col("share") >= REMOVE), "reveals").otherwise("hints").alias("kind"))
     )
@@ -202,14 +222,17 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     docs = docs.select(doc_id, text)
     scanned = materialize(scan_values(docs, doc_id, text), "personal-data")
-    texts = scanned.select("body").distinct().count()
-    distinct = materialize(scanned.where(F.size("values") > 0).select("body", "values", "terms").dropDuplicates(["body"]), "texts-with-values")
-    values, terms = distinct.select("body", F.inline("values")), distinct.select("body", F.inline("terms"))
-    disclosing = materialize(disclosing_terms(terms, values, docs, text, texts), "disclosing-terms")
+    copies = materialize(scanned.groupBy("body").count(), "text-copies")
+    texts, repeated = copies.count(), copies.where(F.col("count") > 1).select("body")
+    values, terms = scanned.select("body", F.inline("values")), scanned.select("body", F.inline("terms"))
+    known = materialize(shared_values(values, texts), "shared-values")
+    disclosing = materialize(disclosing_terms(terms, known, term_documents(distinct_texts(docs, text, repeated)), texts), "disclosing-terms")
     added = (
-        held_against(terms.join(disclosing.select("term").distinct(), "term"), values).join(disclosing, ["entity", "term"])
-        # a term is removed if any value near it asks for it
-        .groupBy("body", "start", "end").agg(F.max("kind").alias("kind"))
+        terms.join(disclosing.select("term").distinct(), "term").groupBy("body", "term").agg(F.collect_set(F.struct("start", "end")).alias("places"))
+        .join(known.select("body", "entity").distinct(), "body").join(disclosing, ["entity", "term"])
+        # a term is removed if any value in the text asks for it
+        .groupBy("body", "term", "places").agg(F.max("kind").alias("kind"))
+        .select("body", "kind", F.inline("places"))
         .groupBy("body").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
         .withColumnRenamed("body", "key")
     )
