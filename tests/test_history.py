@@ -120,6 +120,29 @@ def test_matches_sequential_brute_force(spark):
             assert close(got[k][col], val), (k, col, got[k][col], val)
 
 
+def test_form_goes_back_over_months(spark):
+    rnd = random.Random(5)
+    # Two or three contests a month; none is decided in March and April.
+    rows = [
+        (m * 10 + i, f"2025-{m:02d}-{3 * i + 1:02d}", 1, "m1", *rnd.sample(["Ash", "Birch", "Cedar"], 2), None if m in (3, 4) else rnd.choice([0, 1]))
+        for m in range(1, 13)
+        for i in range(2 + m % 2)
+    ]
+    got = by_key(history.recent_form(contests(spark, rows)))
+    for key, want in _brute(rows).items():
+        assert close(got[key]["recent_form_A"], want["recent_form_A"]) and close(got[key]["recent_form_B"], want["recent_form_B"]), key
+
+
+def test_form_after_a_team_met_itself(spark):
+    rows = [(1, "2025-04-01", 1, "m1", "Ash", "Birch", 1), (2, "2025-04-02", 1, "m1", "Ash", "Ash", 1)]
+    rows += [(i, f"2025-04-{i:02d}", 1, "m1", "Ash", "Birch", 1) for i in range(3, 14)]
+    got = by_key(history.recent_form(contests(spark, rows)))
+    assert close(got[(2, 1)]["recent_form_A"], 1.0) and close(got[(2, 1)]["recent_form_B"], 1.0)
+    # The meeting counts as a win and then as a loss.
+    assert close(got[(11, 1)]["recent_form_A"], 0.9) and close(got[(12, 1)]["recent_form_A"], 0.9)
+    assert close(got[(13, 1)]["recent_form_A"], 1.0)
+
+
 def test_no_leakage_from_later_outcomes(spark):
     rows = _random_rows(seed=11, nulls=False)
     ordered = sorted(rows, key=lambda r: (r[1], r[0], r[2]))

@@ -30,6 +30,16 @@ def test_time_split_follows_order(spark):
     assert labels == ["train"] * 62 + ["val"] * 14 + ["test"] * 14
 
 
+def test_time_splits_leave_rows_in_their_tasks(spark):
+    c = contests(spark, _rows(300, per_match=3)).drop("split_row").repartition(4)
+    schema = "match_id long, date date, map string, map_number int, team_A string, team_B string, winner_is_A int, task int"
+    c = spark.createDataFrame(c.withColumn("task", F.spark_partition_id()).rdd, schema)
+    now = F.spark_partition_id().alias("now")
+    assert all(r.now == r.task for r in splits.split_rows_by_time(c).select("split_row", "task", now).collect())
+    matches = splits.split_groups_by_time(c, first_date="date")
+    assert all(r.now == r.task for r in matches.select("split_match", "task", now).collect())
+
+
 def test_random_split_exact_and_stable(spark):
     c = contests(spark, _rows(300, per_match=3))
     a = {(r.match_id, r.map_number): r.split for r in splits.split_rows_random(c).collect()}
