@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from mapduel.operators import splits
 from mapduel.operators import training as ops
 from mapduel.plans import training as plans
 from mapduel.plans.features import feature_table
@@ -51,6 +52,17 @@ def test_row_scores_do_not_depend_on_batch(spark, sf_small):
     assert all(abs(whole[k] - v) < 1e-12 for k, v in part.items())
 
 
+@pytest.mark.parametrize("kind", ["stratified", "group"])
+def test_folds_are_dealt_once(spark, kind):
+    rows = [(i // 2, i % 2, "train", "ab"[i % 2], i % 3 % 2, float(i), "unused") for i in range(60)]
+    train = spark.createDataFrame(rows, "match_id long, map_number int, split_row string, map string, winner_is_A int, rank_diff double, other string")
+    folded = plans._with_folds(train, ops.Preprocessor({"rank_diff": (0.0, 1.0)}, ["a", "b"]), kind)
+    deal = splits.group_folds if kind == "group" else splits.stratified_folds
+    key = ["match_id", "map_number", "fold", "rank_diff"]
+    assert sorted(folded.select(key).collect()) == sorted(deal(train).select(key).collect())
+    assert "Exchange" not in folded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tree_models_predict_better_than_chance(spark, sf_mid):
     forest = {r.split: r for r in plans.train_forest(spark, sf_mid).collect()}
     assert forest["test"].roc_auc >= 0.55
