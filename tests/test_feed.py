@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -144,3 +145,40 @@ def test_first_matching_game_wins(spark):
     assert hit.pos == 1 and hit.game.w == 7
     empty = doc.select(ops.first_game_for(F.col("games"), F.lit(""), F.col("slug")).alias("h")).first().h
     assert empty is None
+
+
+DELIVERY_DDL = (
+    "id BIGINT, fetched_at TIMESTAMP_NTZ, fetched_for BIGINT, slug STRING, status STRING, "
+    "match_maps ARRAY<STRUCT<a: INT, b: INT>>, games ARRAY<INT>"
+)
+
+
+def _deliveries(spark):
+    at = dt.datetime(2026, 1, 1)
+    rows = [
+        (1, at, 1, "early", None, [(1, 1)], None),
+        (1, at + dt.timedelta(days=1), 1, "late", None, [(1, 1), (2, 2)], None),
+        # tied on everything but content, and there only by where the null is
+        (2, at, 1, "x", None, [(None, 1)], [1]),
+        (2, at, 1, None, "x", [(1, None)], [1]),
+        (2, at, 1, "zz", "zz", [(None, 9)], [1]),
+        (None, at, 1, "a", None, None, None),
+        (None, at, 1, "b", None, None, None),
+    ]
+    return spark.createDataFrame(rows, DELIVERY_DDL)
+
+
+def test_tied_deliveries_are_told_apart_by_their_whole_content(spark):
+    feed = _deliveries(spark)
+    for rows in (feed, feed.orderBy(F.desc("slug"))):
+        assert {r.id: (r.slug, r.status) for r in ops.first_delivery(rows, ["slug", "status"]).collect()} == {
+            1: ("early", None), 2: (None, "x"), None: ("b", None)
+        }
+        assert {r.id: r.slug for r in ops.latest_delivery(rows, ["slug"]).collect()} == {1: "late", 2: None, None: "b"}
+
+
+def test_deliveries_without_ties_keep_only_the_wanted_columns(spark):
+    """Whole documents are neither sorted nor shuffled to find a match's first delivery."""
+    first = ops.first_delivery(_deliveries(spark).where("id = 1"), ["slug"])
+    assert [r.slug for r in first.collect()] == ["early"]
+    assert "match_maps" not in first._jdf.queryExecution().toString()
